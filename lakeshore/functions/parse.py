@@ -35,7 +35,7 @@ def date_prefix(c) -> Column:
     Order dates arrive as ``2021-03-04 00:00:00.0`` and sometimes without the
     space before the time, so only the date prefix is trusted.
     """
-    return F.try_to_date(F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
 
 
 def parse_amount(c, precision: int = 12, scale: int = 2) -> Column:

@@ -44,7 +44,10 @@ def _py(v):
     except (TypeError, ValueError):
         pass
     if hasattr(v, "item"):
-        return v.item()
+        v = v.item()
+    # integer columns holding nulls arrive in pandas as floats; compare them as integers
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
     return v
 
 

@@ -153,18 +153,3 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` order-feed rows for a quick look; the limit is pushed into the scan."""
     return read_table(spark, data_dir, "order_feed").limit(n)
 
-
-def delete_where_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order lines without those that are ``CANCELED`` or have an id of 0 or below."""
-    from lakeshore.operators.dml import delete_where
-
-    lines = typed_order_lines(read_table(spark, data_dir, "order_feed"))
-    return delete_where(lines, (F.col("order_status") == "CANCELED") | (F.col("order_id") <= 0))
-
-
-DELETE_WHERE_SQL = """
-WITH t AS (
-  SELECT source_file, line_no, TRY_CAST(trim(order_id) AS BIGINT) AS order_id, order_date,
-         TRY_CAST(trim(order_customer_id) AS BIGINT) AS customer_id, order_status FROM order_feed)
-SELECT * FROM t WHERE NOT coalesce(order_status = 'CANCELED' OR order_id <= 0, false)
-"""
