@@ -166,16 +166,18 @@ def first_last_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product line, the first sales amount in time order (lowest among the
     earliest ties) and the greatest amount among the current row's time ties."""
     sales = sales_with_time(spark, data_dir)
-    first = sales.groupBy("productline").agg(
+    first = sales.groupBy(F.col("productline").alias("f_line")).agg(
         F.min(F.struct("order_time", "sales"))["sales"].alias("first_sales")
     )
-    ties = sales.groupBy("productline", "order_time").agg(F.max("sales").alias("last_tied_sales"))
-    joined = sales.join(first, "productline").join(
+    ties = sales.groupBy(F.col("productline").alias("t_line"), F.col("order_time").alias("t_time")).agg(
+        F.max("sales").alias("last_tied_sales")
+    )
+    joined = sales.join(first, F.col("productline") == F.col("f_line")).join(
         ties,
-        (sales.productline == ties.productline) & sales.order_time.eqNullSafe(ties.order_time),
+        (F.col("productline") == F.col("t_line")) & F.col("order_time").eqNullSafe(F.col("t_time")),
     )
     return joined.select(
-        sales.productline, "ordernumber", "orderlinenumber", sales.order_time, "sales",
+        "productline", "ordernumber", "orderlinenumber", "order_time", "sales",
         "first_sales", "last_tied_sales",
     )
 
