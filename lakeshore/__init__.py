@@ -9,4 +9,18 @@ Layout:
   streaming/  file streams, streaming aggregation and upserting sinks
 """
 
-__all__ = ["session"]
+import sys
+
+
+def _ship_with_tasks() -> None:
+    """Serialise this package's functions by value into Spark tasks, so executors
+    run the few Python steps (``mapInPandas``, ``foreachBatch``) without having the
+    package installed."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
