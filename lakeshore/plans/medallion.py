@@ -30,6 +30,7 @@ import json
 import re
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,16 +92,16 @@ class OrdersLakehouse:
     """Bronze, silver and gold order tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, read_lines: Callable[[DataFrame], DataFrame],
-                 allowed=ALLOWED_STATUSES, write_salts: int = 4):
+                 allowed=ALLOWED_STATUSES):
         self.spark = spark
-        self.write_salts = write_salts
         self.root = root.rstrip("/")
         self.read_lines = read_lines
         self.allowed = tuple(allowed)
         self.manifests = f"{self.root}/state/manifests"
         self.bronze_root = f"{self.root}/bronze"
         self.quarantine = f"{self.root}/quarantine"
-        self.silver = SnapshotTable(spark, f"{self.root}/silver", partition_by=["order_status"])
+        self.silver = SnapshotTable(spark, f"{self.root}/silver", partition_by=["order_status"],
+                                    range_keys=["order_id"])
         self.silver_meta = f"{self.root}/state/silver"
         self.silver_changes = f"{self.root}/silver_changes"
         self.gold = SnapshotTable(spark, f"{self.root}/gold")
@@ -138,11 +139,10 @@ class OrdersLakehouse:
             F.col("landed_at").alias("file_landed_at"),
             F.col("run"),
         )
-        # Each (status, salt) group goes to one writer task, so a load writes about
-        # statuses x salts files whatever its size, and a hot status is split over
-        # several tasks instead of one.
-        salt = F.pmod(F.xxhash64("filename", "line_no"), F.lit(self.write_salts))
-        (bronze.repartition("order_status", salt)
+        # Range partitioning on (status, file, line): a hot status is split over many
+        # writer tasks, and each task holds one or two statuses, so a load writes about
+        # as many files as tasks instead of tasks x statuses.
+        (bronze.repartitionByRange("order_status", "filename", "line_no")
          .write.mode("overwrite").partitionBy("order_status").parquet(f"{self.bronze_root}/load={k}"))
 
     def load(self, candidates: DataFrame) -> int | None:
@@ -269,6 +269,8 @@ class OrdersLakehouse:
             F.lag("order_status").over(w).alias("prev_order_status"),
             F.row_number().over(w.orderBy(F.col("run").desc())).alias("from_last"),
         )
+        # both the silver snapshot and the change rows come from the per-run states
+        states = states.persist(StorageLevel.MEMORY_AND_DISK)
         final = states.where(F.col("from_last") == 1).select(
             "order_id", "order_date", "customer_id", "order_status",
             F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
@@ -304,9 +306,10 @@ class OrdersLakehouse:
             F.col("run").cast("bigint").alias("_commit_version"),
             F.col("modified_on").alias("_commit_timestamp"),
         )
-        (changes.repartition("_commit_version")
+        (changes.repartitionByRange("_commit_version", "order_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_commit_version").parquet(self.silver_changes))
+        states.unpersist()
         fs.write_text(self.spark, f"{self.silver_meta}/v={new_version}.json",
                       json.dumps({"bronze_load": max(loads)}))
         return True
@@ -371,7 +374,6 @@ def medallion_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed order files through bronze, silver and gold in one run."""
     house, files = _lakehouse(spark, data_dir, "medallion_gold")
     house.run(files.withColumn("run", F.lit(1)))
-    house.run(files.withColumn("run", F.lit(1)))
     return house.gold_table()
 
 
