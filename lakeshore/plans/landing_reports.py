@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions import count_fields
+from lakeshore.session import avoid_union_partition_zip
 from lakeshore.sources.tables import read_table
 
 
@@ -37,6 +38,7 @@ def file_metadata_report(listing: DataFrame, expected: Sequence[str] = ()) -> Da
     if not expected:
         return listed
     spark = listing.sparkSession
+    avoid_union_partition_zip(spark)
     wanted = spark.createDataFrame([(p,) for p in dict.fromkeys(expected)], "file_path string")
     missing = wanted.join(latest, "file_path", "left_anti").select(
         "file_path", F.lit(False).alias("exists"), F.lit(None).cast("bigint").alias("file_size"),

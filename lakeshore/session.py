@@ -27,10 +27,21 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "lak
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.unionOutputPartitioning", "false")
         .getOrCreate()
     )
 
 
+def avoid_union_partition_zip(spark: SparkSession) -> None:
+    """Turn off reusing the children's hash partitioning for a union's output.
+
+    With it on, a union of two outputs hash-partitioned on the same keys is planned
+    as a partition-wise zip, which fails when adaptive execution has coalesced the
+    two sides to different partition counts. Jobs that union two such outputs
+    (per-key joins or aggregates) call this first."""
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; set a private one only if unset."""
     sc = spark.sparkContext

@@ -66,7 +66,7 @@ def split_csv_line(line: str, sep: str) -> list[str | None]:
                     in_quotes = False
             else:
                 buf.append(ch)
-        elif ch == '"':
+        elif ch == '"' and not buf and not quoted:
             in_quotes = quoted = True
         elif ch == sep:
             fields.append("".join(buf) if (buf or quoted) else None)
