@@ -67,8 +67,9 @@ def assert_same(df, con, sql, places=6):
     cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     if got != want:
-        extra = [r for r in got if r not in set(want)][:5]
-        missing = [r for r in want if r not in set(got)][:5]
+        want_set, got_set = set(want), set(got)
+        extra = [r for r in got if r not in want_set][:5]
+        missing = [r for r in want if r not in got_set][:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
         )
