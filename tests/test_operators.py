@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lakeshore.functions import count_fields, date_prefix, parse_amount, parse_id, sanitize_name
