@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, packing
+from lakeshore.llm import decontaminate, exact_dedup, packing, token_counts
 from lakeshore.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), packing.tokenizer_file("byte_bpe_50k.json"), limit=1024, end_id=2)
     return packing.pack(pieces, limit=1024)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and which ones exceed 4096."""
+    return token_counts.token_counts(read_table(spark, data_dir, "documents"), packing.tokenizer_file("piece_bpe_32k.model"), limit=4096)
