@@ -7,10 +7,12 @@ or page. The operators themselves give more: texts, spans, token ids, archive fi
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, packing, token_counts
+from lakeshore.llm import decontaminate, exact_dedup, language_id, packing, token_counts, warc
 from lakeshore.sources.tables import read_table
 
 
@@ -42,3 +44,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, and which ones exceed 4096."""
     return token_counts.token_counts(read_table(spark, data_dir, "documents"), packing.tokenizer_file("piece_bpe_32k.model"), limit=4096)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = language_id.fold("doc_id", 4) == 2
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC files, and what these files hold."""
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    found = warc.archive_pages(read_table(spark, data_dir, "pages"), date, min_bytes=0)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
