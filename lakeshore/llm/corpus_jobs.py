@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, language_id, packing, token_counts, warc
+from lakeshore.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, token_counts, warc
 from lakeshore.sources.tables import read_table
 
 
@@ -22,6 +22,11 @@ def copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their runs of five words."""
+    return near_dedup.near_copies(read_table(spark, data_dir, "documents"), width=5, percent=75)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold ten consecutive words of a benchmark item."""
     found = decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)

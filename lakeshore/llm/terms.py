@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.text import slices, text_bytes
 
-SHARE = 1e-5
+SHARE = 1e-6
+
+# Text whose terms are looked up at once.
+READ_BYTES = 8 << 20
 
 # From the bytes and row offsets of texts: their terms as one binary column, and the row of each.
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray]]
@@ -33,7 +36,7 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     """``term`` and ``n``: every distinct term of the ``text`` column and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 8 << 20):
+        for part in slices(batches, "text", READ_BYTES):
             terms, _ = split(*text_bytes(part.column("text")))
             if len(terms):
                 coded = terms.dictionary_encode()
@@ -59,13 +62,14 @@ def sum_terms(docs: DataFrame, split: Splitter, values: DataFrame, columns: Sequ
     spark = docs.sparkSession
     total = values.agg(F.sum("n")).first()[0] or 0
     frequent = F.col("n") >= max(1.0, share * total)
-    known = values.where(frequent).select("term", *columns).toPandas()
-    shared = spark.sparkContext.broadcast((list(known["term"]), known[list(columns)].to_numpy(np.float64).T))
+    known = values.where(frequent).select("term", *columns).toArrow().combine_chunks()
+    weights = np.array([known.column(c).to_numpy() for c in columns])
+    shared = spark.sparkContext.broadcast((pa.concat_arrays(known.column("term").chunks or [pa.array([], pa.binary())]), weights))
     carried = [c for c in docs.columns if c != "text"]
 
     def sum_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms_known, weights = pa.array(shared.value[0], pa.binary()), shared.value[1]
-        for part in slices(batches, "text"):
+        terms_known, weights = shared.value
+        for part in slices(batches, "text", READ_BYTES):
             data, offsets = text_bytes(part.column("text"))
             terms, rows = split(data, offsets)
             sums = np.zeros((len(columns), part.num_rows))
@@ -81,8 +85,8 @@ def sum_terms(docs: DataFrame, split: Splitter, values: DataFrame, columns: Sequ
             )
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms_known = pa.array(shared.value[0], pa.binary())
-        for part in slices(batches, "text"):
+        terms_known, _ = shared.value
+        for part in slices(batches, "text", READ_BYTES):
             terms, rows = split(*text_bytes(part.column("text")))
             if len(terms):
                 distinct, codes, at, counts = occurrences(terms, rows, part.num_rows)

@@ -168,7 +168,7 @@ def read_archives(files: DataFrame, id_type: str = "long") -> DataFrame:
 
     A stored payload that doesn't match its digest or length is an error."""
     columns = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "html"]
-    schema = f"page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, html string"
+    schema = "page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, html string"
 
     def rows(path: str) -> Iterator[tuple]:
         store, place = pyarrow.fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
@@ -197,7 +197,8 @@ def read_archives(files: DataFrame, id_type: str = "long") -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], columns)
 
     types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
-    records = files.select("path").repartition("path").mapInArrow(run, schema)
+    # One task per file: left to itself, Spark would put the short list of paths into one.
+    records = files.select("path").repartition(max(files.count(), 1)).mapInArrow(run, schema)
     number = lambda c: F.when(F.col(c) != "None", F.col(c)).cast(id_type).alias(c)
     return records.select(number("page_id"), *columns[1:5], number("refers_to"), "html")
 
