@@ -22,12 +22,13 @@ def components(links: DataFrame, work: WorkTables, name: str) -> DataFrame:
     state = None
     for turn in range(1, 100):
         both = edges.unionAll(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        lowest = both.groupBy("high").agg(F.min("low").alias("m")).select("high", F.least("high", "m").alias("m"))
+        # Written out, the minima are a join side of their own, and a hot id's links can be split.
+        lowest = work.keep(both.groupBy("high").agg(F.min("low").alias("m")).select("high", F.least("high", "m").alias("m")), f"{name}-{turn}-lowest")
         larger = work.keep(
             both.where("low > high").join(lowest, "high").select(F.col("low").alias("high"), F.col("m").alias("low")).distinct(),
             f"{name}-{turn}-larger",
         )
-        lowest = larger.groupBy("high").agg(F.min("low").alias("m"))
+        lowest = work.keep(larger.groupBy("high").agg(F.min("low").alias("m")), f"{name}-{turn}-least")
         smaller = larger.join(lowest, "high").select(F.explode(F.array(F.struct("high", F.col("m").alias("low")), F.struct(F.col("low").alias("high"), F.col("m").alias("low")))).alias("e"))
         edges = work.keep(smaller.select("e.high", "e.low").where("high <> low").distinct(), f"{name}-{turn}")
         before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
