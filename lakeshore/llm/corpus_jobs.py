@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, token_counts, warc
+from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, token_counts, warc
 from lakeshore.sources.tables import read_table
 
 
@@ -40,6 +40,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model learnt from four fifths of them."""
+    return lm_scoring.language_model_scores(read_table(spark, data_dir, "documents"), held_out=language_id.fold("doc_id", 5) == 1)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), packing.tokenizer_file("byte_bpe_50k.json"), limit=1024, end_id=2)
