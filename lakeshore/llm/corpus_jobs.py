@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, token_counts, warc
+from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, repeats, token_counts, warc
 from lakeshore.sources.tables import read_table
 
 
@@ -69,3 +69,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     found = warc.archive_pages(read_table(spark, data_dir, "pages"), date, min_bytes=0)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without byte strings of 400 that occur elsewhere."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"), window=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,10 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import components
+from lakeshore.llm.filters import IdFilter
 from lakeshore.llm.tables import WorkTables
 from lakeshore.llm.text import WHITE_SPACE, WordHasher, mix, slices, split_words, text_bytes
 
@@ -155,19 +156,6 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> Dat
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def id_filter(ids: DataFrame) -> tuple[Column, np.ndarray]:
-    """A bit for each possible slot of a ``doc_id``, set if one of ``ids`` has it.
-
-    There are 16 to 32 slots per id, but at most 2^28 (32 MB): beyond that, more of the
-    other ids pass. The ids themselves always do."""
-    slots = 1 << min(max((16 * ids.count()).bit_length(), 6), 28)
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
-    words = ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits")).toArrow()
-    bits = np.zeros(slots >> 6, np.int64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return slot, bits
-
-
 class Links:
     """Links within one block of comparisons, as far as they connect something new."""
 
@@ -220,14 +208,9 @@ def confirm_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
     kind = members.schema["doc_id"].dataType.simpleString()
     area = members.schema["area"].dataType.simpleString()
 
-    slot, bits = id_filter(members.select("doc_id"))
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, bits = WordHasher(), shared.value
+        hasher = WordHasher()
         for part in slices(batches, "text"):
-            slots = part.column("slot").to_numpy()
-            part = part.drop_columns(["slot"]).filter(pa.array((bits[slots >> 6] >> (slots & 63)) & 1 == 1))
             values, begins = shingle_sets(*text_bytes(part.column("text")), hasher, width)
             starts = begins[:-1]
             sketch = signatures(values, starts)[:, :SKETCH] if len(values) else np.zeros((0, SKETCH), np.uint16)
@@ -264,7 +247,7 @@ def confirm_links(docs: DataFrame, members: DataFrame, width: int, percent: int)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["a", "b"])
 
     # Most documents resemble no other: they are left out before anything is shuffled.
-    found = docs.select("doc_id", "text", slot.alias("slot")).where("doc_id IS NOT NULL")
+    found = IdFilter(members.select("doc_id")).split(docs.where("doc_id IS NOT NULL"))
     full = found.mapInArrow(sets, f"doc_id {kind}, shingles binary, sketch binary").join(members, "doc_id")
     meetings = F.explode(F.expr("transform(sequence(0, blocks - 1), x -> struct(least(x, block) AS first, greatest(x, block) AS second, int(x < block) AS side))"))
     dealt = full.select("*", meetings.alias("m")).select("area", "m.first", "m.second", "doc_id", "shingles", "sketch", "m.side")
