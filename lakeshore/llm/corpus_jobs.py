@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, repeats, token_counts, warc
+from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, quality, repeats, token_counts, warc
 from lakeshore.sources.tables import read_table
 
 
@@ -64,6 +64,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected grade of every document: toxic (0), poor (1) or good (2).
+
+    Documents that are likelier than not to be more than toxic are selected."""
+    docs = read_table(spark, data_dir, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return quality.grade_documents(docs, quality.learn_grades(docs, ratings, grades=3), at_least=1)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to WARC files, and what these files hold."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

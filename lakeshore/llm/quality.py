@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from lakeshore.llm.text import WordHasher, byte_set, slices, split_words, text_bytes
 
 FEATURES = 1 << 20
-# Features seen in fewer rated documents say more about these than about their grade.
-SEEN_IN = 8
+# How many standard errors the mean grade of a feature's documents must lie off the mean.
+# Without this, rare words would learn their own few documents by heart.
+TELLING = 4
 # Words keep their marks: rows of "|" or "###" tell as much as words do.
 BLANKS = byte_set((0x00, 0x20))
 # Letters, digits and all characters beyond ASCII.
@@ -79,23 +80,24 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
 
 
-def fit_ordinal(parts: list[tuple[Features, np.ndarray]], grades: int, rounds: int = 30, rate: float = 0.1, decay: float = 2e-4) -> OrdinalModel:
-    """Fit by gradient steps on one part after the other; rare grades weigh as much as common ones.
+def fit_ordinal(parts: list[tuple[Features, np.ndarray]], grades: int, size: int, steps_taken: int = 4000, rate: float = 0.1, decay: float = 2e-4) -> OrdinalModel:
+    """Fit ``size`` weights by gradient steps on one part after the other; rare grades weigh as
+    much as common ones.
 
     Thresholds are a first one and positive steps, so they stay in order."""
     counts = np.bincount(np.concatenate([g for _, g in parts]), minlength=grades)
     balance = counts.sum() / (grades * np.maximum(counts, 1))
-    model = OrdinalModel(np.zeros(FEATURES), np.linspace(-1, 1, grades - 1))
+    model = OrdinalModel(np.zeros(size), np.linspace(-1, 1, grades - 1))
     first, steps = model.thresholds[0], np.log(np.diff(model.thresholds))
-    square = np.full(FEATURES, 1e-8)
-    for turn in range(rounds):
+    square = np.full(size, 1e-8)
+    for _ in range(-(-steps_taken // len(parts))):
         for features, own in parts:
             scores = features.dot(model.weights)
             # P(grade = k) is a difference of two neighbours; its log's slope is a sum of both.
             up = np.column_stack((np.ones(len(own)), model.above(scores), np.zeros(len(own))))
             here = np.arange(len(own))
             slope = (up[here, own] + up[here, own + 1] - 1) * balance[own]
-            gradient = np.bincount(features.columns, slope[features.rows] * features.values, minlength=FEATURES) / len(own)
+            gradient = np.bincount(features.columns, slope[features.rows] * features.values, minlength=size) / len(own)
             gradient += decay * model.weights * (gradient != 0)
             square += gradient * gradient
             model.weights -= rate * gradient / np.sqrt(square)
@@ -142,14 +144,21 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, grades: int, max_rated: in
     order = np.random.default_rng(0).permutation(len(own))
     order = np.lexsort((own, sums))[order]
     parts = []
-    common = np.bincount(lists.flatten().to_numpy(), minlength=FEATURES) >= min(SEEN_IN, len(own) / 50)
+    flat, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    seen = np.maximum(np.bincount(flat, minlength=FEATURES), 1)
+    means = np.bincount(flat, np.repeat(own, sizes), minlength=FEATURES) / seen
+    telling = np.abs(means - own.mean()) * np.sqrt(seen) >= TELLING * max(own.std(), 1e-9)
+    place = np.cumsum(telling) - 1
     for at in range(0, len(order), 512):
         picked = lists.take(pa.array(order[at:at + 512]))
         columns = picked.flatten().to_numpy().astype(np.int64)
         owner = np.repeat(np.arange(len(picked)), np.diff(picked.offsets.to_numpy()))
-        columns, owner = columns[common[columns]], owner[common[columns]]
+        columns, owner = place[columns[telling[columns]]], owner[telling[columns]]
         parts.append((Features(columns, np.ones(len(columns)), owner, len(picked)), own[order[at:at + 512]]))
-    return fit_ordinal(parts, grades)
+    fitted = fit_ordinal(parts, grades, max(int(telling.sum()), 1))
+    weights = np.zeros(FEATURES)
+    weights[telling] = fitted.weights[:int(telling.sum())]
+    return OrdinalModel(weights, fitted.thresholds)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
