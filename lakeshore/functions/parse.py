@@ -51,5 +51,6 @@ def parse_sales_time(c) -> Column:
 def count_fields(line, sep: str = ",") -> Column:
     """Number of ``sep``-separated fields in a text line, ignoring separators inside
     double quotes (a doubled quote inside quotes is a literal quote). Null stays null."""
-    unquoted = F.regexp_replace(_col(line), r'"(?:[^"]|"")*"', "")
+    # A doubled quote ends one quoted part and begins the next: both vanish.
+    unquoted = F.regexp_replace(_col(line), r'"[^"]*"', "")
     return F.size(F.split(unquoted, sep, -1))

@@ -78,20 +78,23 @@ class ChangeTrackedTable:
         return self.snapshots.latest_version()
 
     def write(self, df: DataFrame, at: dt.datetime | None = None) -> int:
-        at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        at = at or dt.datetime.now(dt.timezone.utc)
         current = self.version
-        new_version = current + 1
-        if current:
-            before = self.snapshots.read(current)
-        else:
-            before = self.spark.createDataFrame([], df.schema)
-        self.snapshots.write(df, new_version)
-        after = self.snapshots.read(new_version)
-        changes = diff(before, after, self.keys, new_version, at)
-        # Written per version into its own partition folder: a retried version
-        # overwrites only its own partition.
-        changes.write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={new_version}")
-        return new_version
+        if current and not fs.exists(self.spark, f"{self._changes_of(current)}/_SUCCESS"):
+            # An earlier run stopped between its snapshot and its change rows.
+            self._write_changes(current, at)
+        self.snapshots.write(df, current + 1)
+        self._write_changes(current + 1, at)
+        return current + 1
+
+    def _changes_of(self, version: int) -> str:
+        return f"{self.changes_path}/{VERSION}={version}"
+
+    def _write_changes(self, version: int, at: dt.datetime) -> None:
+        """Write the change rows of one version into its own folder; a retry replaces it."""
+        after = self.snapshots.read(version)
+        before = self.snapshots.read(version - 1) if version > 1 else self.spark.createDataFrame([], after.schema)
+        diff(before, after, self.keys, version, at).write.mode("overwrite").parquet(self._changes_of(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.snapshots.read(version)

@@ -32,11 +32,11 @@ def tgt(name: str) -> Column:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Drop exact repeats, then keep per key the row greatest in ``order`` (nulls lowest).
+    """Keep per key the row greatest in ``order`` (nulls lowest).
 
     One struct-maximum aggregate, partially combined before the shuffle."""
     rest = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.distinct().groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("__w"))
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("__w"))
     return picked.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 

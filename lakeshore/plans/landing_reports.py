@@ -84,7 +84,8 @@ PRODUCT_FIELDS = T.StructType(
 )
 
 # Options of the headerless product CSV: RFC 4180 quoting (a doubled quote is a
-# literal quote) and no text treated as null, so empty fields stay empty.
+# literal quote). The parser returns null for an empty field, so the number of fields
+# tells an empty field from a missing one.
 PRODUCT_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
 
@@ -92,17 +93,21 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     """Typed product rows from raw headerless CSV lines (``from_csv``, JVM side)."""
     kept = lines.where(F.length("line") > 0)
     parsed = kept.select(
-        "source_file", "line_no", F.from_csv("line", PRODUCT_FIELDS.simpleString(), PRODUCT_CSV_OPTIONS).alias("p")
+        "source_file", "line_no", count_fields("line").alias("fields"), F.from_csv("line", PRODUCT_FIELDS.simpleString(), PRODUCT_CSV_OPTIONS).alias("p")
     )
+
+    def text(name: str, place: int):
+        return F.when(F.col("fields") >= place, F.coalesce(f"p.{name}", F.lit(""))).alias(name)
+
     return parsed.select(
         "source_file",
         "line_no",
         F.col("p.product_id").try_cast("bigint").alias("product_id"),
         F.col("p.category_id").try_cast("bigint").alias("category_id"),
-        F.col("p.product_name").alias("product_name"),
-        F.col("p.description").alias("description"),
+        text("product_name", 3),
+        text("description", 4),
         F.col("p.price").try_cast("decimal(10,2)").alias("price"),
-        F.col("p.image_url").alias("image_url"),
+        text("image_url", 6),
     )
 
 

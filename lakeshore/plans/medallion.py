@@ -307,8 +307,9 @@ class OrdersLakehouse:
             F.col("modified_on").alias("_commit_timestamp"),
         )
         (changes.repartitionByRange("_commit_version", "order_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_commit_version").parquet(self.silver_changes))
+         # Each merge has its own folder: a file that lands on a day already merged adds
+         # to that day's changes, and a merge that runs again replaces only its own.
+         .write.mode("overwrite").partitionBy("_commit_version").parquet(f"{self.silver_changes}/merge={new_version}"))
         states.unpersist()
         fs.write_text(self.spark, f"{self.silver_meta}/v={new_version}.json",
                       json.dumps({"bronze_load": max(loads)}))
@@ -319,7 +320,7 @@ class OrdersLakehouse:
         return self.silver.read(version).select(*SILVER_COLUMNS)
 
     def changes(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_changes)
+        return self.spark.read.parquet(self.silver_changes).drop("merge")
 
     def rejected(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine)

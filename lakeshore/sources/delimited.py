@@ -2,10 +2,9 @@
 
 Spark's CSV reader binds columns by position, which silently mixes up files
 whose headers list the same columns in another order or have extra ones. This
-reader parses every line as an array of fields (``header=False``), finds each
-file's header as its first line (the lowest position in the file's first
-split), and binds each requested column by name through that header: all of it
-in built-in expressions, with one small per-file aggregate joined back.
+reader first finds each file's header, then reads all files that share a header
+with one native CSV read and binds the requested columns by name. Headers are
+few, however many files there are, and no line is ever shuffled.
 
 Files may be plain or compressed (gzip is read whole by one task, as it cannot
 be split; :func:`spread` rebalances rows afterwards).
@@ -13,16 +12,21 @@ be split; :func:`spread` rebalances rows afterwards).
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.session import avoid_union_partition_zip
+
 # Parsing options: RFC 4180 quoting, text kept as it is (no trimming), empty
 # unquoted fields read as null.
 CSV_READ_OPTIONS = {
-    "header": False,
+    "header": True,
     "quote": '"',
     "escape": '"',
     "mode": "PERMISSIVE",
@@ -31,63 +35,91 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _field_schema(width: int) -> T.StructType:
-    return T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(width)])
+def decoded_path(path: Column) -> Column:
+    """A scan's ``_metadata.file_path`` (a %-encoded URI) as a plain path; a plus sign stays one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def relative_path(path: Column, root: str) -> Column:
-    """A scan's ``_metadata.file_path`` (a URI, %-encoded) as a path relative to ``root``."""
-    decoded = F.url_decode(F.regexp_replace(path, r"^file:(//)?", ""))
-    base = root.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
+    """A scan's ``_metadata.file_path`` as a path relative to ``root``."""
+    decoded = decoded_path(F.regexp_replace(path, r"^file:(//)?", ""))
+    base = re.sub(r"^file:(//)?(?=/)", "", root.rstrip("/"))
     prefix = base + "/"
     return F.when(decoded.startswith(prefix), F.substring(decoded, len(prefix) + 1, 1 << 30)).otherwise(decoded)
 
 
-def read_lines_as_fields(
+def relative_name(path: str, root: str) -> str:
+    """``path`` below ``root``, like :func:`relative_path` for a single known path."""
+    plain, base = (re.sub(r"^file:(//)?(?=/)", "", p) for p in (path, root.rstrip("/")))
+    return plain.removeprefix(base + "/")
+
+
+@dataclass
+class HeaderGroup:
+    """The files whose first line names the same ``columns`` in the same order."""
+
+    columns: list[str]
+    paths: list[str]
+
+
+def group_by_header(
     spark: SparkSession,
     paths: str | Sequence[str],
     sep: str = ",",
-    width: int = 16,
     glob: str | None = None,
     recursive: bool = False,
-    root: str | None = None,
-) -> DataFrame:
-    """Every line of the files as ``fields`` (array of text), with ``file_path``
-    and a per-file line order (``line_block``, ``line_pos``)."""
-    reader = spark.read.schema(_field_schema(width)).options(**CSV_READ_OPTIONS).option("sep", sep)
+) -> list[HeaderGroup]:
+    """Files grouped by their header line; empty files belong to no group.
+
+    Only paths and headers come to the driver, which already lists the paths to plan
+    any read of them. Raises ``FileNotFoundError`` if there is no file at all."""
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    path_col = F.col("_metadata.file_path")
-    return df.select(
-        F.array(*[F.col(f"_f{i}") for i in range(width)]).alias("fields"),
-        (relative_path(path_col, root) if root else F.url_decode(path_col)).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("line_block"),
-        F.monotonically_increasing_id().alias("line_pos"),
-    )
-
-
-def bind_by_header(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop each file's header line and bind ``columns`` by name through it.
-
-    Columns a file's header lacks are null. The line order columns are kept so
-    callers can order lines within a file."""
-    header = lines.groupBy("file_path").agg(
-        F.min(F.struct("line_block", "line_pos", "fields")).alias("h")
-    )
-    body = lines.join(header, "file_path").where(
-        ~((F.col("line_block") == F.col("h.line_block")) & (F.col("line_pos") == F.col("h.line_pos")))
+    lines = reader.text([paths] if isinstance(paths, str) else list(paths))
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"no files matching {glob or '*'} under {paths}")
+    first = (
+        lines.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("place"))
+        .where("block = 0")
+        .groupBy("path").agg(F.min_by("value", "place").alias("header"))
     )
-    names = F.col("h.fields")
-    bound = []
-    for c in columns:
-        pos = F.array_position(names, F.lit(c)).cast("int")
-        bound.append(F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1)))).alias(c))
-    return body.select("file_path", "line_block", "line_pos", *bound)
+    found: dict[str, list[str]] = {}
+    for row in first.select(decoded_path(F.col("path")).alias("path"), "header").orderBy("path").collect():
+        found.setdefault(row["header"].removeprefix("\ufeff"), []).append(row["path"])
+    return [HeaderGroup(next(csv.reader([header], delimiter=sep), []), files) for header, files in found.items()]
+
+
+def read_groups(spark: SparkSession, groups: Sequence[HeaderGroup], columns: Sequence[str], sep: str = ",",
+                root: str | None = None) -> DataFrame:
+    """The rows of all groups with ``columns`` bound by name, as text, null where a header
+    lacks them; with ``file_path`` and a per-file line order (``line_block``, ``line_pos``)."""
+    frames = []
+    for group in groups:
+        schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(max(len(group.columns), 1))])
+        place = {name: i for i, name in reversed(list(enumerate(group.columns)))}
+        # Names may hold characters that would be read as wildcards.
+        files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in group.paths]
+        path = F.col("_metadata.file_path")
+        frames.append(
+            spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("sep", sep).csv(files).select(
+                (relative_path(path, root) if root else decoded_path(path)).alias("file_path"),
+                F.col("_metadata.file_block_start").alias("line_block"),
+                F.monotonically_increasing_id().alias("line_pos"),
+                *[(F.col(f"_f{place[c]}") if c in place else F.lit(None).cast("string")).alias(c) for c in columns],
+            )
+        )
+    if not frames:
+        names = ", ".join(f"`{c}` string" for c in columns)
+        return spark.createDataFrame([], f"file_path string, line_block bigint, line_pos bigint, {names}")
+    avoid_union_partition_zip(spark)
+    rows = frames[0]
+    for frame in frames[1:]:
+        rows = rows.unionAll(frame)
+    return rows
 
 
 def read_headed(
@@ -98,12 +130,11 @@ def read_headed(
     glob: str | None = None,
     recursive: bool = False,
     root: str | None = None,
-    width: int = 16,
 ) -> DataFrame:
     """Headed delimited files bound by header name: ``file_path``, line order columns
-    and ``columns`` as text. Header-only and empty files give no rows."""
-    lines = read_lines_as_fields(spark, paths, sep=sep, width=width, glob=glob, recursive=recursive, root=root)
-    return bind_by_header(lines, columns)
+    and ``columns`` as text. Header-only and empty files give no rows; no file at all
+    is an error."""
+    return read_groups(spark, group_by_header(spark, paths, sep, glob, recursive), columns, sep, root)
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -112,7 +143,36 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(n)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's header fields (its first line), from :func:`read_lines_as_fields` output."""
-    first = lines.groupBy("file_path").agg(F.min(F.struct("line_block", "line_pos", "fields")).alias("h"))
-    return first.select("file_path", F.filter(F.col("h.fields"), lambda x: x.isNotNull()).alias("header"))
+# Texts that stand for a missing value where types are inferred.
+NULL_VALUES = ("", "#N/A", "n/a")
+
+
+def infer_types(rows: DataFrame, columns: Sequence[str], null_values: Sequence[str] = NULL_VALUES) -> T.StructType:
+    """The narrowest type of each text column that all of its values convert to.
+
+    Values are trimmed first, and ``null_values`` count as null. One aggregate over all
+    rows decides, so a late value can't be of another type. Whole numbers come before
+    decimal ones, then times; anything else, and a column without values, stays text."""
+    kinds = {"bigint": "bigint", "double": "double", "timestamp": "timestamp"}
+    tests = []
+    for i, c in enumerate(columns):
+        value = F.trim(F.col(c))
+        there = value.isNotNull() & ~value.isin(*null_values)
+        tests.append(F.count_if(there).alias(f"n{i}"))
+        tests += [F.count_if(there & value.try_cast(t).isNull()).alias(f"{k}{i}") for k, t in kinds.items()]
+    found = rows.agg(*tests).first()
+    fields = []
+    for i, c in enumerate(columns):
+        kind = next((k for k in kinds if found[f"n{i}"] and not found[f"{k}{i}"]), "string")
+        fields.append(T.StructField(c, T._parse_datatype_string(kind)))
+    return T.StructType(fields)
+
+
+def as_types(rows: DataFrame, schema: T.StructType, null_values: Sequence[str] = NULL_VALUES) -> list[Column]:
+    """The columns of ``schema`` converted from text; text columns stay as they are."""
+    typed = []
+    for field in schema.fields:
+        value = F.trim(F.col(field.name))
+        other = F.when(~value.isin(*null_values), value.try_cast(field.dataType))
+        typed.append((F.col(field.name) if isinstance(field.dataType, T.StringType) else other).alias(field.name))
+    return typed

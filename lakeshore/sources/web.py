@@ -9,10 +9,13 @@ Nothing passes through the driver but the per-file status rows.
 
 from __future__ import annotations
 
+import csv
 import hashlib
+import io
 import os
 import ssl
 import urllib.request
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -48,36 +51,6 @@ def http_fetch(url: str, timeout: float = 60.0) -> bytes:
         return resp.read()
 
 
-def split_csv_line(line: str, sep: str) -> list[str | None]:
-    """Fields of one delimited line: double quotes group text (a doubled quote is a
-    literal quote); an unquoted empty field is null, a quoted one is empty text."""
-    fields: list[str | None] = []
-    buf: list[str] = []
-    quoted = in_quotes = False
-    i = 0
-    while i < len(line):
-        ch = line[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < len(line) and line[i + 1] == '"':
-                    buf.append('"')
-                    i += 1
-                else:
-                    in_quotes = False
-            else:
-                buf.append(ch)
-        elif ch == '"' and not buf and not quoted:
-            in_quotes = quoted = True
-        elif ch == sep:
-            fields.append("".join(buf) if (buf or quoted) else None)
-            buf, quoted = [], False
-        else:
-            buf.append(ch)
-        i += 1
-    fields.append("".join(buf) if (buf or quoted) else None)
-    return fields
-
-
 def quote_all(fields: list[str | None], sep: str = ",") -> str:
     """One fully quoted line; null is written as the null marker."""
     return sep.join(
@@ -92,12 +65,10 @@ def sep_for(name: str) -> str:
 def copy_rows_as_csv(data: bytes, source_name: str) -> tuple[str, int]:
     """Rewrite fetched delimited text as headed, fully quoted CSV; returns the text and
     the number of data lines."""
-    sep = sep_for(source_name)
-    lines = [ln for ln in data.decode("utf-8").splitlines()]
-    out = []
-    for ln in lines:
-        out.append(quote_all(split_csv_line(ln, sep)))
-    return "".join(out), max(0, len(lines) - 1)
+    text = io.StringIO(data.decode("utf-8"), newline="")
+    # An unquoted empty field is null, a quoted one is empty text.
+    rows = list(csv.reader(text, delimiter=sep_for(source_name), quoting=csv.QUOTE_NOTNULL))
+    return "".join(quote_all(row or [None]) for row in rows), max(0, len(rows) - 1)
 
 
 def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -> DataFrame:
@@ -122,7 +93,7 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
                     continue
                 text, n = copy_rows_as_csv(data, url)
                 os.makedirs(base, exist_ok=True)
-                tmp = os.path.join(base, f".{filename}.inprogress")
+                tmp = os.path.join(base, f".{filename}.{uuid.uuid4().hex}.inprogress")
                 with open(tmp, "w", encoding="utf-8") as fh:
                     fh.write(text)
                 os.replace(tmp, os.path.join(base, filename))

@@ -16,6 +16,7 @@ both), and widened between runs when a file brings a new column.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.sources import fs
-from lakeshore.sources.delimited import bind_by_header, file_headers, read_lines_as_fields
+from lakeshore.sources.delimited import group_by_header, infer_types, read_groups
 
 
 class NewColumnsFound(RuntimeError):
@@ -44,8 +45,10 @@ def store_schema(spark: SparkSession, location: str, schema: T.StructType) -> No
 
 
 def infer_schema(spark: SparkSession, sample_paths: list[str], sep: str = ",") -> T.StructType:
-    """Column types inferred from sample files (Spark's CSV inference, headers used)."""
-    return spark.read.options(header=True, inferSchema=True, sep=sep).csv(sample_paths).schema
+    """Columns of all sample files' headers, with types that all of their values convert to."""
+    groups = group_by_header(spark, sample_paths, sep)
+    columns = list(dict.fromkeys(c for g in groups for c in g.columns))
+    return infer_types(read_groups(spark, groups, columns, sep), columns)
 
 
 def apply_hints(schema: T.StructType, hints: str) -> T.StructType:
@@ -85,13 +88,16 @@ def typed(col: str, dtype: T.DataType) -> Column:
 # ---------------------------------------------------------------- the stream
 
 
-def path_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Paths of new files matching ``source`` (a folder or glob), oldest first."""
+def path_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                glob: str | None = None) -> DataFrame:
+    """Paths of new files at any depth under ``source`` whose names match ``glob``, oldest first."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source).select("path", "modificationTime")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.option("recursiveFileLookup", True).load(source).select("path", "modificationTime")
 
 
 def ingest_batch(
@@ -108,19 +114,14 @@ def ingest_batch(
 
     With ``evolve``, columns found in headers but missing from ``schema`` are added
     to the stored schema as nullable text and :class:`NewColumnsFound` is raised."""
-    lines = read_lines_as_fields(spark, paths, sep=sep, root=root)
+    groups = group_by_header(spark, paths, sep)
     if evolve:
-        known = F.array(*[F.lit(n) for n in schema.names])
-        new = [
-            r["c"]
-            for r in file_headers(lines).select(F.explode(F.array_except("header", known)).alias("c"))
-            .distinct().orderBy("c").collect()
-        ]
+        new = sorted({c for g in groups for c in g.columns} - set(schema.names))
         if new:
             widened = T.StructType(schema.fields + [T.StructField(c, T.StringType(), True) for c in new])
             store_schema(spark, schema_location, widened)
             raise NewColumnsFound(f"new columns {new}; schema widened, restart the query")
-    rows = bind_by_header(lines, schema.names)
+    rows = read_groups(spark, groups, schema.names, sep, root)
     cols = [typed(f.name, f.dataType).alias(f.name) for f in schema.fields]
     if lineage:
         cols += [F.col("file_path").alias(lineage[0]), F.current_timestamp().alias(lineage[1])]
@@ -140,6 +141,7 @@ def start_ingest(
     name: str | None = None,
     max_files_per_trigger: int | None = None,
     lineage: tuple[str, str] | None = ("file_name", "time_of_load"),
+    glob: str | None = None,
 ) -> StreamingQuery:
     """Start an ``availableNow`` ingest of new files under ``source`` into ``table``.
 
@@ -156,7 +158,7 @@ def start_ingest(
         rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = (
-        path_stream(spark, source, max_files_per_trigger)
+        path_stream(spark, source, max_files_per_trigger, glob)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -166,17 +168,19 @@ def start_ingest(
     return writer.start()
 
 
-def run_until_done(start, max_restarts: int = 20) -> None:
-    """Run ``start()`` to completion, restarting after each schema widening."""
-    for _ in range(max_restarts):
+def run_until_done(start) -> None:
+    """Run ``start()`` to completion, restarting as long as each restart widens the schema."""
+    widened = set()
+    while True:
         query = start()
         try:
             query.awaitTermination()
             return
         except Exception as exc:
-            if "NewColumnsFound" not in str(exc) and "schema widened" not in str(exc):
+            found = re.search(r"new columns \[.*?\]; schema widened", str(exc))
+            if not found or found[0] in widened:
                 raise
-    raise RuntimeError("too many schema changes")
+            widened.add(found[0])
 
 
 def read_ingested(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
@@ -196,6 +200,7 @@ def start_positional(
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.S",
     name: str | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> StreamingQuery:
     """Stream headed CSV files with a declared schema bound to the first fields of each
     line by position (headers are skipped, whatever they say), appending to a Parquet
@@ -205,7 +210,9 @@ def start_positional(
     reader = spark.readStream.schema(raw).options(header=True, quote='"', escape='"')
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.csv(source)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.option("recursiveFileLookup", True).csv(source)
     cols = []
     for i, (col_name, dtype) in enumerate(declared):
         text = F.regexp_replace(F.col(f"_c{i}"), r"^\s+|\s+$", "")

@@ -14,7 +14,7 @@ from lakeshore.operators.scd2 import apply_scd2
 from lakeshore.operators.sinks import conform_for_append, with_row_index, write_evenly
 from lakeshore.plans.store_reports import clean_column_names, rename_columns
 from lakeshore.session import new_work_dir
-from lakeshore.sources.web import join_url, split_csv_line, unsafe_name
+from lakeshore.sources.web import copy_rows_as_csv, join_url, unsafe_name
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -175,5 +175,7 @@ def test_web_helpers(spark):
     got = df.select(join_url("b", "r").alias("u"), unsafe_name("f").alias("bad")).collect()
     assert [r["u"] for r in got] == ["https://h.test/a/b.csv", "http://h.test/data/a.tsv", "http://h/c.csv"]
     assert [r["bad"] for r in got] == [True, True, False]
-    assert split_csv_line('1,"a,b",,"",x""y', ",") == ["1", "a,b", None, "", 'x""y']
-    assert split_csv_line('"q ""z"""', ",") == ['q "z"']
+    text = 'a,b,c,d,e\n1,"a,b",,"",x""y\r\n"q ""z""","two\nlines",3,4,\u2028\n'
+    copied, lines = copy_rows_as_csv(text.encode(), "orders.csv")
+    assert lines == 2
+    assert copied.split("\n", 1)[1] == '"1","a,b","\\N","","x""""y"\n"q ""z""","two\nlines","3","4","\u2028"\n'

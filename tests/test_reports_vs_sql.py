@@ -4,6 +4,7 @@ import pytest
 
 from lakeshore.plans import (
     landing_reports,
+    order_cohorts,
     order_docs_reports,
     order_reports,
     order_tables,
@@ -14,6 +15,8 @@ from lakeshore.plans import (
 from tests.oracle import assert_same
 
 CASES = [
+    (order_cohorts.resent_files, order_cohorts.RESENT_FILES_SQL),
+    (order_cohorts.cohort_retention, order_cohorts.COHORT_RETENTION_SQL),
     (order_reports.count_rows, order_reports.COUNT_ROWS_SQL),
     (order_reports.min_max_amount, order_reports.MIN_MAX_AMOUNT_SQL),
     (order_reports.group_count, order_reports.GROUP_COUNT_SQL),
