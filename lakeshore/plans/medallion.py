@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from lakeshore.functions import ALLOWED_STATUSES, date_prefix, parse_amount, parse_id
 from lakeshore.operators.ordered_scan import ordered_scan
 from lakeshore.operators.snapshots import SnapshotTable
-from lakeshore.session import new_work_dir
+from lakeshore.session import avoid_union_partition_zip, new_work_dir
 from lakeshore.sources import fs
 from lakeshore.sources.tables import read_table
 
@@ -83,9 +83,9 @@ def assign_daily_runs(files: DataFrame, first_run: int = 1) -> DataFrame:
     day = F.to_date(F.col("landed_at"))
     days = files.select(day.alias("run_day")).distinct()
     numbered = days.select(
-        "run_day", (F.dense_rank().over(Window.orderBy("run_day")) + (first_run - 1)).cast("int").alias("run")
+        F.col("run_day").alias("day"), (F.dense_rank().over(Window.orderBy("run_day")) + (first_run - 1)).cast("int").alias("run")
     )
-    return files.withColumn("run_day", day).join(numbered, "run_day").drop("run_day")
+    return files.join(numbered, day.eqNullSafe(F.col("day"))).drop("day")
 
 
 class OrdersLakehouse:
@@ -309,7 +309,7 @@ class OrdersLakehouse:
         (changes.repartitionByRange("_commit_version", "order_id")
          # Each merge has its own folder: a file that lands on a day already merged adds
          # to that day's changes, and a merge that runs again replaces only its own.
-         .write.mode("overwrite").partitionBy("_commit_version").parquet(f"{self.silver_changes}/merge={new_version}"))
+         .write.mode("overwrite").partitionBy("_commit_version").parquet(f"{self.silver_changes}/merge={merged_load}"))
         states.unpersist()
         fs.write_text(self.spark, f"{self.silver_meta}/v={new_version}.json",
                       json.dumps({"bronze_load": max(loads)}))
@@ -398,6 +398,57 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold counts of a job that stopped between bronze and gold and was restarted, beside
+    those of an uninterrupted one; the two must agree in every row."""
+    whole, files = _lakehouse(spark, data_dir, "medallion_whole")
+    whole.run(files.withColumn("run", F.lit(1)))
+
+    stopped, _ = _lakehouse(spark, data_dir, "medallion_stopped")
+    runs = assign_daily_runs(files)
+    last = runs.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+    stopped.run(runs.where(F.col("run") <= last // 2))
+    stopped.load(runs)  # stops here: bronze has lines that silver and gold lack
+    restarted = OrdersLakehouse(spark, stopped.root, stopped.read_lines)
+    restarted.run(runs)
+
+    keys = ["customer_id", "order_status", "order_year"]
+    none = F.lit(None).cast("int")
+    avoid_union_partition_zip(spark)
+    both = restarted.gold_table().select(*keys, F.col("num_orders").alias("a"), none.alias("b")).unionAll(
+        whole.gold_table().select(*keys, none, F.col("num_orders"))
+    )
+    return both.groupBy(*keys).agg(F.max("a").alias("num_orders_restarted"), F.max("b").alias("num_orders_uninterrupted"))
+
+
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that daily runs kept out of silver, as they arrived, with the day of
+    the run and the first rule that each line fails. Files missing from the storage listing
+    form a run without a day."""
+    feed = read_table(spark, data_dir, "order_feed")
+    listed = read_table(spark, data_dir, "landed_files").groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    files = feed.select(F.col("source_file").alias("file_path")).distinct().join(listed, "file_path", "left")
+    house = OrdersLakehouse(spark, new_work_dir(spark, "silver_rejects"), feed_line_reader(feed))
+    house.run(assign_daily_runs(files))
+    rejected = house.rejected().select(
+        F.to_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no", "reason"
+    ).distinct()
+    return feed.join(rejected, ["source_file", "line_no"]).select("run_date", "source_file", "line_no", *RAW_COLUMNS, "reason")
+
+
+SILVER_REJECTS_SQL = """
+WITH days AS (SELECT file_path, CAST(min(landed_at) AS DATE) AS run_date FROM landed_files GROUP BY file_path)
+SELECT run_date, source_file, line_no, order_id, order_date, order_customer_id, order_status, order_amount,
+       CASE WHEN coalesce(TRY_CAST(trim(order_id) AS BIGINT), 0) <= 0 THEN 'bad_order_id'
+            WHEN coalesce(TRY_CAST(trim(order_customer_id) AS BIGINT), 0) <= 0 THEN 'bad_customer_id'
+            ELSE 'bad_status' END AS reason
+FROM order_feed LEFT JOIN days ON file_path = source_file
+WHERE coalesce(TRY_CAST(trim(order_id) AS BIGINT), 0) <= 0 OR coalesce(TRY_CAST(trim(order_customer_id) AS BIGINT), 0) <= 0
+   OR coalesce(order_status, '') NOT IN ('PAYMENT_REVIEW','PROCESSING','CLOSED','SUSPECTED_FRAUD','PENDING','CANCELLED',
+                                         'PENDING_PAYMENT','COMPLETE')
+"""
+
+
 def gold_sorted_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold counts in (customer, status, year) order with their 1-based position."""
     gold = medallion_gold(spark, data_dir)
@@ -436,6 +487,11 @@ FROM silver GROUP BY ALL
 
 MEDALLION_INCREMENTAL_SQL = MEDALLION_GOLD_SQL
 
+MEDALLION_RESTART_SQL = f"""
+SELECT customer_id, order_status, order_year, num_orders AS num_orders_restarted, num_orders AS num_orders_uninterrupted
+FROM ({MEDALLION_GOLD_SQL})
+"""
+
 GOLD_SORTED_READ_SQL = MEDALLION_GOLD_SQL.replace(
     "SELECT customer_id, order_status, CAST(year(order_date) AS INTEGER) AS order_year,",
     ", gold AS (SELECT customer_id, order_status, CAST(year(order_date) AS INTEGER) AS order_year,",

@@ -75,6 +75,17 @@ def test_runs_one_by_one_equal_a_catch_up(spark):
     assert key(stepwise) == key(catch_up)
 
 
+def test_a_late_file_adds_to_the_changes_of_its_day(spark):
+    house, files = _house(spark)
+    runs = assign_daily_runs(files)
+    house.run(runs.where("file_path LIKE '%/a.csv'"))
+    first = house.changes().count()
+    house.run(runs.where("run = 1").unionByName(runs.where("run = 2").withColumn("run", F.lit(1))))
+    assert first == 2
+    assert sorted((r.order_id, r._change_type) for r in house.changes().collect()) == [
+        (1, "insert"), (1, "update_postimage"), (1, "update_preimage"), (2, "insert"), (4, "insert")]
+
+
 def test_restart_after_stop_between_bronze_and_gold(spark):
     house, files = _house(spark)
     runs = assign_daily_runs(files)
