@@ -12,7 +12,7 @@ values with a segmented scan instead:
    sums of its last segment, first and last value) and fold those summaries in
    partition order into a carry-in per partition; the summary holds one row per
    partition, so its size is bounded by the partition count, not by the data;
-3. scan each partition with ``mapInPandas`` batch by batch, starting from its
+3. scan each partition batch by batch with pandas in its task, starting from its
    carry-in: row numbers, running sums and counts, previous and next values.
 
 There is no per-key shuffle and no single-task step; results equal the built-in
@@ -22,10 +22,11 @@ window functions over the same total order.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +35,30 @@ from lakeshore.session import checkpoint_root
 
 _PID = "__scan_partition"
 
+# By default pandas holds an integer column with nulls as floats, which rounds large ids.
+_EXACT = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype(), pa.int16(): pd.Int16Dtype(), pa.int8(): pd.Int8Dtype()}
+
+
+def _with_pandas(
+    scan: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema_of: Callable[[pa.Schema], pa.Schema]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``scan`` over pandas frames as a function over Arrow batches, integers kept exact.
+
+    ``schema_of`` gives the output's schema from the input's."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema: list[pa.Schema] = []
+
+        def frames() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                schema[:] = [schema_of(batch.schema)]
+                yield batch.to_pandas(types_mapper=_EXACT.get)
+
+        for frame in scan(frames()):
+            yield pa.RecordBatch.from_pandas(frame, schema=schema[0], preserve_index=False)
+
+    return run
+
 
 def _py(v):
     if v is None:
@@ -45,9 +70,6 @@ def _py(v):
         pass
     if hasattr(v, "item"):
         v = v.item()
-    # integer columns holding nulls arrive in pandas as floats; compare them as integers
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
     return v
 
 
@@ -59,7 +81,7 @@ def _same_as_previous(frame: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
     """For each row, whether its segment keys equal the previous row's (nulls equal)."""
     same = np.ones(len(frame), dtype=bool)
     for c in cols:
-        s = frame[c].astype(object)
+        s = frame[c].astype(object).where(frame[c].notna(), None)
         prev = s.shift(1)
         eq = (s == prev) | (s.isna() & prev.isna())
         same &= eq.to_numpy(dtype=bool)
@@ -124,6 +146,9 @@ def ordered_scan(
             T.StructField("last_seg_sums", T.StringType()),
         ]
     )
+    summary_fields = pa.schema(
+        [(f.name, {"int": pa.int32(), "bigint": pa.int64()}.get(f.dataType.simpleString(), pa.string())) for f in summary_schema]
+    )
     value_col = lag_of
 
     def summarise(batches):
@@ -155,7 +180,7 @@ def ordered_scan(
             tail = b.iloc[tail_from:]
             seg_rows += len(tail)
             for i, c in enumerate(running_sums):
-                vals = pd.to_numeric(tail[c], errors="coerce")
+                vals = pd.to_numeric(tail[c], errors="coerce").astype("float64")
                 seg_sums[i] += float(vals.sum(skipna=True))
                 seg_counts[i] += int(vals.count())
             last_seg = _key(b.iloc[-1][partition_by].tolist()) if partition_by else "[]"
@@ -178,7 +203,7 @@ def ordered_scan(
     # The summary has at most one row per partition: its size is bounded by the
     # partition count, so folding it on the driver is safe at any data volume.
     summary = sorted(
-        (r.asDict() for r in data.mapInPandas(summarise, summary_schema).collect()),
+        (r.asDict() for r in data.mapInArrow(_with_pandas(summarise, lambda _: summary_fields), summary_schema).collect()),
         key=lambda r: r["pid"],
     )
 
@@ -254,7 +279,7 @@ def ordered_scan(
             if row_number:
                 out[row_number] = base_rows + b.groupby(seg_id).cumcount().to_numpy() + 1
             for i, c in enumerate(running_sums):
-                vals = pd.to_numeric(b[c], errors="coerce")
+                vals = pd.to_numeric(b[c], errors="coerce").astype("float64")
                 csum = vals.fillna(0.0).groupby(seg_id).cumsum().to_numpy()
                 ccnt = vals.notna().astype("int64").groupby(seg_id).cumsum().to_numpy()
                 first_mask = seg_id == seg_id[0]
@@ -307,7 +332,17 @@ def ordered_scan(
                 held.loc[held.index[0], next_name] = nxt
             yield held
 
-    return data.mapInPandas(scan, out_schema)
+    def out_fields_of(given: pa.Schema) -> pa.Schema:
+        fields = [f for f in given if f.name != _PID]
+        if row_number:
+            fields.append(pa.field(row_number, pa.int64()))
+        if lag_of:
+            fields += [pa.field(name, given.field(lag_of).type) for name in (prev_name, next_name)]
+        for c in running_sums:
+            fields += [pa.field(f"{running_prefix}{c}", pa.float64()), pa.field(f"{running_prefix}{c}_count", pa.int64())]
+        return pa.schema(fields)
+
+    return data.mapInArrow(_with_pandas(scan, out_fields_of), out_schema)
 
 
 def quartile_of(rn: Column, total: Column, tiles: int = 4) -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.ordered_scan import ordered_scan
 from lakeshore.plans import sales_reports as S
 
 
@@ -85,3 +86,17 @@ def test_latest_per_key(spark, sf001, sales):
     ref = sales.select("*", F.row_number().over(w).alias("rn")).where("rn = 1").select(
         "customername", "ordernumber", "orderlinenumber", "order_time", "productline", "sales")
     _same(S.latest_per_key(spark, sf001), ref)
+
+
+def test_large_integers_with_nulls_stay_exact(spark):
+    big = 1 << 60
+    rows = [(k, big + k if k % 4 else None, (big + k // 50) if k >= 50 else None) for k in range(200)]
+    df = spark.createDataFrame(rows, "k long, id long, seg long")
+    got = ordered_scan(df, [F.col("k").asc()], ["seg"], row_number="rn", lag_of="id", num_partitions=7).collect()
+    by_key = {r.k: r for r in got}
+    assert len(got) == 200
+    for k, value, seg in rows:
+        row = by_key[k]
+        assert (row.id, row.seg, row.rn) == (value, seg, k % 50 + 1)
+        assert row.prev_value == (rows[k - 1][1] if k % 50 else None)
+        assert row.next_value == (rows[k + 1][1] if k % 50 < 49 else None)
