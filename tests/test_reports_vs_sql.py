@@ -3,6 +3,7 @@
 import pytest
 
 from lakeshore.plans import (
+    category_sales,
     landing_reports,
     order_cohorts,
     order_docs_reports,
@@ -15,6 +16,7 @@ from lakeshore.plans import (
 from tests.oracle import assert_same
 
 CASES = [
+    (category_sales.category_revenue, category_sales.CATEGORY_REVENUE_SQL),
     (order_cohorts.resent_files, order_cohorts.RESENT_FILES_SQL),
     (order_cohorts.cohort_retention, order_cohorts.COHORT_RETENTION_SQL),
     (order_reports.count_rows, order_reports.COUNT_ROWS_SQL),
@@ -53,3 +55,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_reference_sql(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
+
+
+def test_published_table_is_managed_and_replaced(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
+    for n in (5, 3):
+        layout = category_sales.publish(spark.range(n).toDF("n"), "published.numbers").first()
+    assert spark.table("published.numbers").count() == layout.num_rows == 3
+    kind = spark.sql("DESCRIBE TABLE EXTENDED published.numbers").where("col_name = 'Type'").first()["data_type"]
+    assert kind == "MANAGED"
