@@ -48,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         current = sc.getCheckpointDir()
-        if not current and not sc.master.startswith("local["):
+        if not current and sc.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = current or tempfile.mkdtemp(prefix="lakeshore-ckpt-")
     if not sc.getCheckpointDir():
