@@ -60,7 +60,6 @@ class Vocabulary:
     words: pa.Array
     counts: np.ndarray
     form_totals: np.ndarray
-    end_count: int
 
     @property
     def shape(self) -> Shape:
@@ -187,7 +186,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     total = n_words + n_docs
     top = counts.orderBy(F.desc("n"), "term").limit(WORDS - 1).select("term", "n").collect()
     words = pa.array([bytes(r.term) for r in top], pa.binary())
-    vocabulary = Vocabulary(words, np.array([r.n for r in top], float), form_totals(counts, words), n_docs)
+    vocabulary = Vocabulary(words, np.array([r.n for r in top], float), form_totals(counts, words))
 
     start = np.concatenate(([n_docs], vocabulary.counts, vocabulary.form_totals))
     flat = Network.from_counts(vocabulary.shape, start).flat
