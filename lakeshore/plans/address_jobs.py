@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import ChangeTrackedTable, change_history as history_of
 from lakeshore.operators.changes import changes_since as since, snapshot_as_of as as_of
-from lakeshore.operators.merge import merge, overlay, src, tgt
+from lakeshore.operators.merge import latest_per_key, merge, overlay, src, tgt
 from lakeshore.operators.snapshots import SnapshotTable
-from lakeshore.session import new_work_dir
+from lakeshore.session import avoid_union_partition_zip, new_work_dir
 from lakeshore.sources.tables import read_table
 
 KEYS = ["id"]
@@ -93,14 +93,15 @@ def _batch_numbers(spark: SparkSession, data_dir: str) -> list[int]:
 
 
 def reconcile_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlay every batch in order; each batch is one distributed overlay merge,
-    checkpointed so the plan does not grow with the number of batches."""
-    current = read_table(spark, data_dir, "addresses").select(*ADDRESS_COLUMNS)
-    changes = read_table(spark, data_dir, "address_changes")
-    for b in _batch_numbers(spark, data_dir):
-        inc = changes.where(F.col("batch_no") == b).select(*ADDRESS_COLUMNS)
-        current = overlay(current, inc, KEYS, WINNER_ORDER).checkpoint()
-    return current
+    """The address table with every batch laid over it in order. A null in a batch keeps the
+    value before it, so each column ends as its last value that is not null: one aggregate
+    over the table and the winners of all batches, however many batches there are."""
+    base = read_table(spark, data_dir, "addresses").select(*ADDRESS_COLUMNS, F.lit(0).alias("batch_no"))
+    changes = read_table(spark, data_dir, "address_changes").select(*ADDRESS_COLUMNS, "batch_no")
+    avoid_union_partition_zip(spark)
+    steps = base.unionByName(latest_per_key(changes, ["id", "batch_no"], WINNER_ORDER))
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("batch_no"))).alias(c) for c in ADDRESS_COLUMNS[1:]]
+    return steps.groupBy("id").agg(*last)
 
 
 def address_history(spark: SparkSession, data_dir: str) -> ChangeTrackedTable:

@@ -26,7 +26,6 @@ window is large), and the busiest customer never lands in one task.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import re
 from collections.abc import Callable
 
@@ -38,6 +37,7 @@ from pyspark.sql import types as T
 from lakeshore.functions import ALLOWED_STATUSES, date_prefix, parse_amount, parse_id
 from lakeshore.operators.ordered_scan import ordered_scan
 from lakeshore.operators.snapshots import SnapshotTable
+from lakeshore.operators.upserts import UpsertTable
 from lakeshore.session import avoid_union_partition_zip, new_work_dir
 from lakeshore.sources import fs
 from lakeshore.sources.tables import read_table
@@ -48,6 +48,10 @@ BRONZE_COLUMNS = ["order_id", "order_date", "customer_id", "order_status", "orde
 SILVER_COLUMNS = [
     "order_id", "order_date", "customer_id", "order_status", "order_year", "order_month", "created_on", "modified_on",
 ]
+SILVER_SCHEMA = (
+    "order_id bigint, order_date date, customer_id bigint, order_status string, order_year int, order_month int, "
+    "created_on timestamp, modified_on timestamp"
+)
 GOLD_COLUMNS = ["customer_id", "order_status", "order_year", "num_orders"]
 
 _LOAD_DIR = re.compile(r"^load=(\d+)$")
@@ -100,9 +104,8 @@ class OrdersLakehouse:
         self.manifests = f"{self.root}/state/manifests"
         self.bronze_root = f"{self.root}/bronze"
         self.quarantine = f"{self.root}/quarantine"
-        self.silver = SnapshotTable(spark, f"{self.root}/silver", partition_by=["order_status"],
-                                    range_keys=["order_id"])
-        self.silver_meta = f"{self.root}/state/silver"
+        # A write to silver is numbered by the last bronze load that it merges.
+        self.silver = UpsertTable(spark, f"{self.root}/silver", ["order_id"], SILVER_SCHEMA, ["order_status"])
         self.silver_changes = f"{self.root}/silver_changes"
         self.gold = SnapshotTable(spark, f"{self.root}/gold")
 
@@ -139,10 +142,8 @@ class OrdersLakehouse:
             F.col("landed_at").alias("file_landed_at"),
             F.col("run"),
         )
-        # Range partitioning on (status, file, line): a hot status is split over many
-        # writer tasks, and each task holds one or two statuses, so a load writes about
-        # as many files as tasks instead of tasks x statuses.
-        (bronze.repartitionByRange("order_status", "filename", "line_no")
+        # Brings a status's lines together, so a load writes few files, and splits hot statuses.
+        (bronze.hint("rebalance", "order_status")
          .write.mode("overwrite").partitionBy("order_status").parquet(f"{self.bronze_root}/load={k}"))
 
     def load(self, candidates: DataFrame) -> int | None:
@@ -190,28 +191,10 @@ class OrdersLakehouse:
 
     # ------------------------------------------------------------ silver
 
-    def _watermark(self) -> tuple[int, int]:
-        """(silver version, last bronze load merged into it)."""
-        version = self.silver.latest_version()
-        if version == 0:
-            return 0, 0
-        meta = fs.read_text(self.spark, f"{self.silver_meta}/v={version}.json")
-        if meta is None:
-            # the snapshot was written but its bookkeeping was not: use the previous one
-            return self._previous_watermark(version)
-        return version, json.loads(meta)["bronze_load"]
-
-    def _previous_watermark(self, version: int) -> tuple[int, int]:
-        for v in range(version - 1, 0, -1):
-            meta = fs.read_text(self.spark, f"{self.silver_meta}/v={v}.json")
-            if meta is not None:
-                return v, json.loads(meta)["bronze_load"]
-        return 0, 0
-
     def merge_silver(self) -> bool:
         """Upsert the bronze loads added since the last merge into silver, run by run.
         Returns whether anything was merged."""
-        version, merged_load = self._watermark()
+        merged_load = self.silver.latest_version() or 0
         loads = [k for k in self.committed_loads() if k > merged_load]
         if not loads:
             return False
@@ -242,8 +225,9 @@ class OrdersLakehouse:
             F.col("run_time"),
             F.lit(None).cast("timestamp").alias("created_on"),
         )
-        if version:
-            current = self.silver.read(version).select(
+        if merged_load:
+            touched = accepted.select("order_id").distinct()
+            current = self.silver.read(before=merged_load + 1).join(touched, "order_id", "left_semi").select(
                 "order_id",
                 F.lit(0).alias("run"),
                 "order_date",
@@ -269,15 +253,13 @@ class OrdersLakehouse:
             F.lag("order_status").over(w).alias("prev_order_status"),
             F.row_number().over(w.orderBy(F.col("run").desc())).alias("from_last"),
         )
-        # both the silver snapshot and the change rows come from the per-run states
+        # both the silver rows and the change rows come from the per-run states
         states = states.persist(StorageLevel.MEMORY_AND_DISK)
         final = states.where(F.col("from_last") == 1).select(
             "order_id", "order_date", "customer_id", "order_status",
             F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"),
             "created_on", "modified_on",
         )
-        new_version = self.silver.write(final)
-
         changed = ~(
             F.col("customer_id").eqNullSafe(F.col("prev_customer_id"))
             & F.col("order_status").eqNullSafe(F.col("prev_order_status"))
@@ -306,18 +288,17 @@ class OrdersLakehouse:
             F.col("run").cast("bigint").alias("_commit_version"),
             F.col("modified_on").alias("_commit_timestamp"),
         )
-        (changes.repartitionByRange("_commit_version", "order_id")
+        # The changes go first: silver's write is what marks the merge as done.
+        (changes.hint("rebalance", "_commit_version")
          # Each merge has its own folder: a file that lands on a day already merged adds
          # to that day's changes, and a merge that runs again replaces only its own.
          .write.mode("overwrite").partitionBy("_commit_version").parquet(f"{self.silver_changes}/merge={merged_load}"))
+        self.silver.write(final, max(loads))
         states.unpersist()
-        fs.write_text(self.spark, f"{self.silver_meta}/v={new_version}.json",
-                      json.dumps({"bronze_load": max(loads)}))
         return True
 
     def silver_table(self) -> DataFrame:
-        version, _ = self._watermark()
-        return self.silver.read(version).select(*SILVER_COLUMNS)
+        return self.silver.read().select(*SILVER_COLUMNS)
 
     def changes(self) -> DataFrame:
         return self.spark.read.parquet(self.silver_changes).drop("merge")
