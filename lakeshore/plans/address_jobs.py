@@ -100,7 +100,7 @@ def reconcile_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "address_changes").select(*ADDRESS_COLUMNS, "batch_no")
     avoid_union_partition_zip(spark)
     steps = base.unionByName(latest_per_key(changes, ["id", "batch_no"], WINNER_ORDER))
-    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("batch_no"))).alias(c) for c in ADDRESS_COLUMNS[1:]]
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct("batch_no", c)))[c].alias(c) for c in ADDRESS_COLUMNS[1:]]
     return steps.groupBy("id").agg(*last)
 
 

@@ -72,22 +72,22 @@ def feed_line_reader(feed: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return read
 
 
-def order_files(listing: DataFrame) -> DataFrame:
-    """Distinct order file paths with their first landing time (repeated listing rows collapse)."""
-    orders = listing.where(
-        F.col("file_path").rlike(r"\.(csv|tsv)$") & F.col("file_path").rlike(r"(^|/)(orders|orders_tsv)/")
-    )
-    return orders.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+def order_files(feed: DataFrame, listing: DataFrame) -> DataFrame:
+    """The files that hold order lines, each with its first landing time (null where the
+    storage listing lacks the file)."""
+    landed = listing.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+    return feed.select(F.col("source_file").alias("file_path")).distinct().join(landed, "file_path", "left")
 
 
 def assign_daily_runs(files: DataFrame, first_run: int = 1) -> DataFrame:
-    """Run number per file: its UTC landing day's rank among the pending days.
+    """Run number per file: its UTC landing day's rank among the pending days. Files without
+    a landing time form the last run.
 
     The distinct days form a small table (one row per day), numbered in one task."""
     day = F.to_date(F.col("landed_at"))
     days = files.select(day.alias("run_day")).distinct()
     numbered = days.select(
-        F.col("run_day").alias("day"), (F.dense_rank().over(Window.orderBy("run_day")) + (first_run - 1)).cast("int").alias("run")
+        F.col("run_day").alias("day"), (F.dense_rank().over(Window.orderBy(F.asc_nulls_last("run_day"))) + (first_run - 1)).cast("int").alias("run")
     )
     return files.join(numbered, day.eqNullSafe(F.col("day"))).drop("day")
 
@@ -332,7 +332,7 @@ def _lakehouse(spark: SparkSession, data_dir: str, job: str) -> tuple[OrdersLake
     feed = read_table(spark, data_dir, "order_feed")
     listing = read_table(spark, data_dir, "landed_files")
     house = OrdersLakehouse(spark, new_work_dir(spark, job), feed_line_reader(feed))
-    return house, order_files(listing)
+    return house, order_files(feed, listing)
 
 
 def bronze_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,9 +359,15 @@ def medallion_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.gold_table()
 
 
-def _daily(spark: SparkSession, data_dir: str, job: str) -> OrdersLakehouse:
+def _daily(spark: SparkSession, data_dir: str, job: str, separate_days: int = 3) -> OrdersLakehouse:
+    """The daily job: the backlog of older days in one invocation, which still merges day by
+    day, then each of the latest ``separate_days`` in an invocation that finds only its own
+    files new."""
     house, files = _lakehouse(spark, data_dir, job)
-    house.run(assign_daily_runs(files))
+    runs = assign_daily_runs(files)
+    last = runs.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
+    for day in range(max(last - separate_days, 0), last + 1):
+        house.run(runs.where(F.col("run") <= day))
     return house
 
 
@@ -407,9 +413,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     the run and the first rule that each line fails. Files missing from the storage listing
     form a run without a day."""
     feed = read_table(spark, data_dir, "order_feed")
-    listed = read_table(spark, data_dir, "landed_files").groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
-    files = feed.select(F.col("source_file").alias("file_path")).distinct().join(listed, "file_path", "left")
-    house = OrdersLakehouse(spark, new_work_dir(spark, "silver_rejects"), feed_line_reader(feed))
+    house, files = _lakehouse(spark, data_dir, "silver_rejects")
     house.run(assign_daily_runs(files))
     rejected = house.rejected().select(
         F.to_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no", "reason"
@@ -468,6 +472,24 @@ FROM silver GROUP BY ALL
 
 MEDALLION_INCREMENTAL_SQL = MEDALLION_GOLD_SQL
 
+SILVER_CHANGE_FEED_SQL = _ACCEPTED_LINES_SQL + """,
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS version FROM (SELECT DISTINCT CAST(landed_at AS DATE) AS day FROM lines)),
+states AS (
+  SELECT order_id, version, arg_max(customer_id, (landed_at, source_file, line_no)) AS customer_id,
+         arg_max(order_status, (landed_at, source_file, line_no)) AS order_status
+  FROM acc JOIN days ON day = CAST(landed_at AS DATE) GROUP BY order_id, version),
+steps AS (
+  SELECT *, lag(version) OVER w AS old_version, lag(customer_id) OVER w AS old_customer, lag(order_status) OVER w AS old_status
+  FROM states WINDOW w AS (PARTITION BY order_id ORDER BY version)),
+updates AS (SELECT * FROM steps WHERE old_version IS NOT NULL AND (customer_id, order_status) <> (old_customer, old_status)),
+changes AS (
+  SELECT order_id, customer_id, order_status, 'insert' AS _change_type, version FROM steps WHERE old_version IS NULL
+  UNION ALL SELECT order_id, old_customer, old_status, 'update_preimage', version FROM updates
+  UNION ALL SELECT order_id, customer_id, order_status, 'update_postimage', version FROM updates)
+SELECT order_id, order_date, c.customer_id, c.order_status, _change_type, CAST(version AS BIGINT) AS _commit_version
+FROM changes c JOIN silver USING (order_id)
+"""
+
 MEDALLION_RESTART_SQL = f"""
 SELECT customer_id, order_status, order_year, num_orders AS num_orders_restarted, num_orders AS num_orders_uninterrupted
 FROM ({MEDALLION_GOLD_SQL})

@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 CASES = [
     (medallion.medallion_gold, medallion.MEDALLION_GOLD_SQL),
     (medallion.medallion_incremental, medallion.MEDALLION_INCREMENTAL_SQL),
+    (medallion.silver_change_feed, medallion.SILVER_CHANGE_FEED_SQL),
     (medallion.medallion_restart, medallion.MEDALLION_RESTART_SQL),
     (medallion.silver_rejects, medallion.SILVER_REJECTS_SQL),
     (medallion.gold_sorted_read, medallion.GOLD_SORTED_READ_SQL),
