@@ -63,4 +63,4 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path

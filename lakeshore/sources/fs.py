@@ -5,8 +5,13 @@ data is always read and written by Spark itself."""
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
+from lakeshore.session import local_path
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -68,3 +73,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
     return bool(fs.rename(s, d))
+
+
+def write_file(path: str, data: bytes) -> None:
+    """Write a whole file from a task, on whatever storage ``path`` names (a local path, or
+    an ``hdfs:``, ``s3:`` or ``gs:`` address). It gets its name once it is complete, so tasks
+    that run twice leave one whole file."""
+    storage, name = pafs.FileSystem.from_uri(local_path(path))
+    folder, _, last = name.rpartition("/")
+    storage.create_dir(folder, recursive=True)
+    unfinished = f"{folder}/.{last}.{uuid.uuid4().hex}.inprogress"
+    with storage.open_output_stream(unfinished, compression=None) as out:
+        out.write(data)
+    storage.move(unfinished, name)

@@ -2,8 +2,7 @@
 
 A manifest DataFrame (one row per file to fetch) is spread over tasks; each task
 fetches its addresses (timeouts and TLS certificate checks on), and writes what
-it got to a staging or target folder that every worker can reach (a shared
-mount). Names that would leave the target folder are refused before any fetch.
+it got to a staging or target folder on the storage that its address names. Names that would leave the target folder are refused before any fetch.
 Nothing passes through the driver but the per-file status rows.
 """
 
@@ -12,17 +11,16 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
-import os
 import ssl
 import urllib.request
-import uuid
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.session import local_path
+from lakeshore.session import avoid_union_partition_zip
+from lakeshore.sources.fs import write_file
 
 Fetch = Callable[[str], bytes]
 
@@ -75,39 +73,40 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
     """Copy each distinct (``url``, ``filename``) row's file into ``target/filename``
     as headed, fully quoted CSV. Returns one status row per manifest row: ``copied``
     (with ``rows_copied``), ``refused`` (unsafe or missing name, nothing fetched) or
-    ``failed`` (the fetch failed)."""
-    base = local_path(target)
-    rows = manifest.select("url", "filename").distinct().withColumn("refused", unsafe_name("filename"))
-
-    def run(batches):
-        for b in batches:
-            out = []
-            for url, filename, refused in zip(b["url"], b["filename"], b["refused"]):
-                if refused:
-                    out.append((url, filename, "refused", None))
-                    continue
-                try:
-                    data = fetch(url)
-                except Exception:
-                    out.append((url, filename, "failed", None))
-                    continue
-                text, n = copy_rows_as_csv(data, url)
-                os.makedirs(base, exist_ok=True)
-                tmp = os.path.join(base, f".{filename}.{uuid.uuid4().hex}.inprogress")
-                with open(tmp, "w", encoding="utf-8") as fh:
-                    fh.write(text)
-                os.replace(tmp, os.path.join(base, filename))
-                out.append((url, filename, "copied", n))
-            yield pd.DataFrame(out, columns=["url", "filename", "status", "rows_copied"])
-
-    return rows.repartition("url").mapInPandas(run, "url string, filename string, status string, rows_copied long")
+    ``failed`` (the fetch failed).
+
+    Rows that share a file name are copied one after the other in the order of their
+    addresses, so the last one that can be fetched keeps the name in every run; the
+    earlier ones are marked ``replaced``."""
+    rows = manifest.select("url", "filename").distinct()
+    schema = "url string, filename string, status string, rows_copied long, replaced boolean"
+
+    def copy(group: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for url, filename in group.sort_values("url")[["url", "filename"]].itertuples(index=False):
+            try:
+                data = fetch(url)
+            except Exception:
+                out.append([url, filename, "failed", None, False])
+                continue
+            text, n = copy_rows_as_csv(data, url)
+            write_file(f"{target}/{filename}", text.encode("utf-8"))
+            for earlier in out:
+                earlier[4] = earlier[2] == "copied"
+            out.append([url, filename, "copied", n, False])
+        return pd.DataFrame(out, columns=["url", "filename", "status", "rows_copied", "replaced"])
+
+    refused = rows.where(unsafe_name("filename")).select(
+        "url", "filename", F.lit("refused").alias("status"), F.lit(None).cast("long").alias("rows_copied"),
+        F.lit(False).alias("replaced"))
+    avoid_union_partition_zip(manifest.sparkSession)
+    return rows.where(~unsafe_name("filename")).groupBy("filename").applyInPandas(copy, schema).unionByName(refused)
 
 
 def stage_downloads(urls: DataFrame, staging: str, fetch: Fetch = http_fetch) -> DataFrame:
     """Fetch each distinct ``url`` into ``staging`` (a folder all workers can read),
     keeping its extension. Returns ``url``, ``staged_path`` (null when the fetch
     failed) and ``error``."""
-    base = local_path(staging)
 
     def run(batches):
         for b in batches:
@@ -115,15 +114,13 @@ def stage_downloads(urls: DataFrame, staging: str, fetch: Fetch = http_fetch) ->
             for url in b["url"]:
                 digest = hashlib.sha1(url.encode("utf-8")).hexdigest()
                 ext = ".tsv" if url.lower().endswith(".tsv") else ".csv"
-                path = os.path.join(base, ext.strip("."), digest + ext)
+                path = f"{staging}/{ext.strip('.')}/{digest}{ext}"
                 try:
                     data = fetch(url)
                 except Exception as exc:
                     out.append((url, None, type(exc).__name__))
                     continue
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                with open(path, "wb") as fh:
-                    fh.write(data)
+                write_file(path, data)
                 out.append((url, path, None))
             yield pd.DataFrame(out, columns=["url", "staged_path", "error"])
 
