@@ -3,6 +3,7 @@
 import pytest
 
 from lakeshore.plans import (
+    baskets,
     category_sales,
     landing_reports,
     order_cohorts,
@@ -11,11 +12,14 @@ from lakeshore.plans import (
     order_tables,
     sales_reports,
     staff_reports,
+    staff_teams,
     store_reports,
 )
 from tests.oracle import assert_same
 
 CASES = [
+    (baskets.also_bought, baskets.ALSO_BOUGHT_SQL),
+    (staff_teams.org_rollup, staff_teams.ORG_ROLLUP_SQL),
     (category_sales.category_revenue, category_sales.CATEGORY_REVENUE_SQL),
     (order_cohorts.resent_files, order_cohorts.RESENT_FILES_SQL),
     (order_cohorts.cohort_retention, order_cohorts.COHORT_RETENTION_SQL),
