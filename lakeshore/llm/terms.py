@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.text import slices, text_bytes
@@ -27,8 +27,19 @@ READ_BYTES = 8 << 20
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray]]
 
 
+def keep_file_splits(spark: SparkSession) -> None:
+    """Have files cut into the same partitions each time they are read in this session.
+
+    Left to itself, Spark cuts smaller tables by the number of cores it has at the moment,
+    which changes when executors are lost or added."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
 def with_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique ``row``, which comes out the same each time the same files are read."""
+    keep_file_splits(docs.sparkSession)
     return docs.withColumn("row", F.monotonically_increasing_id())
 
 
