@@ -29,8 +29,9 @@ from lakeshore.llm.text import slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Buckets in which pieces are ranked, each within its own task.
-RANK_BUCKETS = 256
+# Pieces are ranked in buckets, each within its own task: at least so many buckets, and more
+# where they would hold more than so many pieces on average.
+RANK_BUCKETS, BUCKET_PIECES = 256, 1 << 22
 
 
 class ByteBpe:
@@ -186,12 +187,13 @@ def pack(pieces: DataFrame, limit: int = 1024) -> DataFrame:
     have no gaps and hold at most ``limit`` tokens. No pieces give no rows."""
     spark = pieces.sparkSession
     work = WorkTables(spark, "packing")
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS)).cast("int")
-    pieces = work.keep(pieces.withColumn("bucket", bucket), "pieces")
+    pieces = work.keep(pieces, "pieces")
+    buckets = max(RANK_BUCKETS, -(-pieces.count() // BUCKET_PIECES))
+    pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)).cast("int"))
     # At most one number for each bucket and length.
-    table = np.zeros((RANK_BUCKETS, limit + 1), np.int64)
-    for row in pieces.groupBy("bucket", "length").count().collect():
-        table[row["bucket"], row["length"]] = row["count"]
+    table = np.zeros((buckets, limit + 1), np.int64)
+    counts = pieces.groupBy("bucket", "length").agg(F.count("*").alias("n")).toArrow()
+    table[counts.column("bucket").to_numpy(), counts.column("length").to_numpy()] = counts.column("n").to_numpy()
     before = np.cumsum(table, axis=0) - table
     shared = spark.sparkContext.broadcast((before, places(plan_sequences(table.sum(axis=0), limit), limit)))
 
