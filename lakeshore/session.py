@@ -42,6 +42,17 @@ def avoid_union_partition_zip(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
+def keep_file_splits(spark: SparkSession) -> None:
+    """Have files cut into the same partitions each time they are read in this session.
+
+    Left to itself, Spark cuts smaller tables by the number of cores it has at the moment,
+    which changes when executors are lost or added. Jobs that number rows by their place in
+    a partition, and read them more than once, call this first."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; set a private one only if unset."""
     sc = spark.sparkContext

@@ -86,3 +86,26 @@ def write_file(path: str, data: bytes) -> None:
     with storage.open_output_stream(unfinished, compression=None) as out:
         out.write(data)
     storage.move(unfinished, name)
+
+
+def file_exists(path: str) -> bool:
+    """Whether there is a file at ``path``, asked from a task, on whatever storage it names."""
+    storage, name = pafs.FileSystem.from_uri(local_path(path))
+    return storage.get_file_info(name).type == pafs.FileType.File
+
+
+def copy_file(source: str, target: str) -> None:
+    """Copy a file from a task, within one storage. The copy gets its name once it is complete."""
+    storage, name = pafs.FileSystem.from_uri(local_path(target))
+    folder, _, last = name.rpartition("/")
+    storage.create_dir(folder, recursive=True)
+    unfinished = f"{folder}/.{last}.{uuid.uuid4().hex}.inprogress"
+    storage.copy_file(pafs.FileSystem.from_uri(local_path(source))[1], unfinished)
+    storage.move(unfinished, name)
+
+
+def move_file(source: str, target: str) -> None:
+    """Move a file from a task, within one storage."""
+    storage, name = pafs.FileSystem.from_uri(local_path(target))
+    storage.create_dir(name.rpartition("/")[0], recursive=True)
+    storage.move(pafs.FileSystem.from_uri(local_path(source))[1], name)
