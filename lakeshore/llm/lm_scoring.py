@@ -5,9 +5,10 @@ as their form: how they end, how long they are, and whether they go beyond ASCII
 predicts the form, and within a form a word has its share of the corpus-wide counts. So
 the model gives a probability to every word, seen or not, and all of these sum to one.
 
-The counts come from every training document. The network is trained by local steps:
-each task improves the current network on its own documents, and the results are averaged
-before the next round.
+The counts come from every training document, and the network is trained on every one as
+well, in one pass that is divided over the rounds. It is trained by local steps: each task
+improves the current network on its own documents, and the results are averaged before the
+next round.
 """
 
 from __future__ import annotations
@@ -29,9 +30,7 @@ from lakeshore.llm.text import WHITE_SPACE, Words, slices, split_words, text_byt
 WORDS, CLASS_WIDTH, HIDDEN = 1024, 32, 24
 FORMS = 24
 
-# Tokens that the network is trained on in each round: all of a small corpus, and of a
-# large one this share of its documents.
-TRAIN_TOKENS, TRAIN_SHARE = 2_000_000, 1 / 48
+# The learning rate of each round.
 RATES = (0.02, 0.01, 0.004)
 
 # Tokens scored side by side in a task.
@@ -190,10 +189,8 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
 
     start = np.concatenate(([n_docs], vocabulary.counts, vocabulary.form_totals))
     flat = Network.from_counts(vocabulary.shape, start).flat
-    share = max(TRAIN_SHARE, min(1.0, TRAIN_TOKENS / max(total, 1)))
     for turn, rate in enumerate(RATES):
-        drawn = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(1_000_000)) < share * 1_000_000
-        flat = train_round(train.where(drawn), vocabulary, flat, rate)
+        flat = train_round(train.where(F.pmod(F.xxhash64("row"), F.lit(len(RATES))) == turn), vocabulary, flat, rate)
 
     sums = sum_terms(texts, split_terms, counts, ["known", "log"])
     scored = sums.join(network_scores(texts, vocabulary, flat), "row")

@@ -130,29 +130,37 @@ class Network:
         grad.parts["class_weights"][...] = every.T @ error
         grad.parts["class_bias"][...] = error.sum(axis=0)
         back = error @ parts["class_weights"].T
-        group, place = classes[shared], flat[shared] % shape.width
-        weights = parts["word_weights"][group]
-        logs = log_softmax(np.einsum("nwh,nh->nw", weights, every[shared]) + parts["word_bias"][group])
-        loss -= logs[np.arange(len(shared)), place].sum()
-        error = np.exp(logs)
-        error[np.arange(len(shared)), place] -= 1
-        error /= n
-        np.add.at(grad.parts["word_bias"], group, error)
-        np.add.at(grad.parts["word_weights"], group, error[:, :, None] * every[shared][:, None, :])
-        back[shared] += np.einsum("nw,nwh->nh", error, weights)
+        # Class by class, so that the sums over symbols are matrix products.
+        shared = shared[np.argsort(classes[shared].astype(np.uint16), kind="stable")]
+        edges = np.searchsorted(classes[shared], np.arange(shape.shared_classes + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            rows = shared[edges[k]:edges[k + 1]]
+            own, place = every[rows], (np.arange(len(rows)), flat[rows] % shape.width)
+            logs = log_softmax(own @ parts["word_weights"][k].T + parts["word_bias"][k])
+            loss -= logs[place].sum()
+            error = np.exp(logs)
+            error[place] -= 1
+            error /= n
+            grad.parts["word_bias"][k] = error.sum(axis=0)
+            grad.parts["word_weights"][k] = error.T @ own
+            back[rows] += error @ parts["word_weights"][k]
 
         back = back.reshape(len(symbols), -1, h)
         later = np.zeros_like(state)
+        given = np.empty((*symbols.shape, 3 * h), np.float32)
         for t in range(len(symbols) - 1, -1, -1):
             before, read, update, reset, fresh, kept = saved[t]
             later = later + back[t]
             d_fresh = later * (1 - update) * (1 - fresh * fresh)
             d_update = later * (before - fresh) * update * (1 - update)
             d_reset = d_fresh * kept * reset * (1 - reset)
-            np.add.at(grad.parts["inputs"], read, np.concatenate((d_update, d_reset, d_fresh), axis=1))
+            given[t] = np.concatenate((d_update, d_reset, d_fresh), axis=1)
             through = np.concatenate((d_update, d_reset, d_fresh * reset), axis=1)
             grad.parts["recurrent"] += before.T @ through
             later = (later * update + through @ parts["recurrent"].T) * (read != END)[:, None]
+        order = np.argsort(symbols, axis=None, kind="stable")
+        met, first = np.unique(symbols.ravel()[order], return_index=True)
+        grad.parts["inputs"][met] = np.add.reduceat(given.reshape(n, -1)[order], first)
         return loss / n, grad.flat, state
 
     def train(self, symbols: np.ndarray, rate: float, streams: int = 64, steps: int = 16) -> float:

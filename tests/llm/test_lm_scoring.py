@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore.llm import lm_scoring
 from lakeshore.llm.language_id import fold
 from lakeshore.llm.lm_scoring import language_model_scores
 from lakeshore.llm.recurrent import END, Network, Shape
@@ -97,6 +98,20 @@ def test_nothing_to_learn_from_and_no_rows(documents):
     assert language_model_scores(documents([]), F.lit(False)).count() == 0
 
 
+def test_network_learns_from_every_training_document_once(spark, tmp_path, monkeypatch):
+    # Over two million words.
+    spark.range(3000).selectExpr("id AS doc_id", "repeat(concat('w', id % 50, ' '), 800) AS text").write.parquet(f"{tmp_path}/docs")
+    seen, train_round = [], lm_scoring.train_round
+
+    def watched(texts, *rest):
+        seen.extend(r.doc_id for r in texts.select("doc_id").collect())
+        return train_round(texts, *rest)
+
+    monkeypatch.setattr(lm_scoring, "train_round", watched)
+    language_model_scores(spark.read.parquet(f"{tmp_path}/docs"), F.col("doc_id") % 10 == 0)
+    assert sorted(seen) == [i for i in range(3000) if i % 10]
+
+
 def test_model_beats_counts_on_held_out_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     found = language_model_scores(docs, fold("doc_id", 5) == 1).where("held_out")
