@@ -1,6 +1,6 @@
 """Scoring documents with a recurrent language model learnt from the corpus itself.
 
-The network reads the most frequent words as symbols of their own. Other words are read
+The network reads the most frequent short words as symbols of their own. Other words are read
 as their form: how they end, how long they are, and whether they go beyond ASCII. It
 predicts the form, and within a form a word has its share of the corpus-wide counts. So
 the model gives a probability to every word, seen or not, and all of these sum to one.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.recurrent import END, Network, Shape
 from lakeshore.llm.tables import WorkTables
-from lakeshore.llm.terms import count_terms, sum_terms, with_rows
+from lakeshore.llm.terms import SHORT, count_terms, sum_terms, with_rows
 from lakeshore.llm.text import WHITE_SPACE, Words, slices, split_words, text_bytes
 
 WORDS, CLASS_WIDTH, HIDDEN = 1024, 32, 24
@@ -183,7 +183,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     n_docs = train.count()
     n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = n_words + n_docs
-    top = counts.orderBy(F.desc("n"), "term").limit(WORDS - 1).select("term", "n").collect()
+    top = counts.where(F.octet_length("term") <= SHORT).orderBy(F.desc("n"), "term").limit(WORDS - 1).select("term", "n").collect()
     words = pa.array([bytes(r.term) for r in top], pa.binary())
     vocabulary = Vocabulary(words, np.array([r.n for r in top], float), form_totals(counts, words))
 

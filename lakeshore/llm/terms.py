@@ -4,16 +4,20 @@ Terms are few and frequent, or many and rare. Those that make up at least ``SHAR
 all occurrences number at most ``1 / SHARE``, so their values fit in every task and are
 summed where the text is read. The others are joined: being rare, they have no hot key,
 and a document has few of them.
+
+A term may be a whole text, where a script has no blanks. Terms are therefore looked up
+by a key of bounded size: the term itself if it is short, else its digest.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.text import slices, text_bytes
@@ -21,6 +25,12 @@ from lakeshore.session import keep_file_splits
 
 SHARE = 1e-6
 
+# Bytes of the longest term that is its own key.
+SHORT = 64
+
+# Begins the keys of longer terms. No UTF-8 text has this byte, so they equal no short term.
+DIGEST = b"\xff"
+
 # Text whose terms are looked up at once.
 READ_BYTES = 8 << 20
 
@@ -48,11 +58,26 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     return docs.select("text").mapInArrow(run, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
+def term_keys(terms: pa.Array) -> pa.Array:
+    """The key of each term."""
+    long = pc.greater(pc.binary_length(terms), SHORT)
+    if not pc.any(long).as_py():
+        return terms
+    digests = [DIGEST + hashlib.sha256(t.as_buffer()).digest() for t in terms.filter(long)]
+    return pc.replace_with_mask(terms, long, pa.array(digests, pa.binary()))
+
+
+def term_key(term: str) -> Column:
+    """The key of the terms in a column, the same as by :func:`term_keys`."""
+    digest = F.concat(F.lit(DIGEST), F.unhex(F.sha2(term, 256)))
+    return F.when(F.octet_length(term) > SHORT, digest).otherwise(F.col(term))
+
+
 def occurrences(terms: pa.Array, rows: np.ndarray, n_rows: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct terms; then for each pair of term and row: the term's number, the row and the count."""
+    """Keys of the distinct terms; then for each pair of term and row: the term's number, the row and the count."""
     coded = terms.dictionary_encode()
     pairs, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * n_rows + rows, return_counts=True)
-    return coded.dictionary, pairs // n_rows, pairs % n_rows, counts
+    return term_keys(coded.dictionary), pairs // n_rows, pairs % n_rows, counts
 
 
 def sum_terms(docs: DataFrame, split: Splitter, values: DataFrame, columns: Sequence[str], share: float = SHARE) -> DataFrame:
@@ -63,6 +88,7 @@ def sum_terms(docs: DataFrame, split: Splitter, values: DataFrame, columns: Sequ
     with its number of occurrences ``n`` and the columns, as doubles."""
     spark = docs.sparkSession
     total = values.agg(F.sum("n")).first()[0] or 0
+    values = values.withColumn("term", term_key("term"))
     frequent = F.col("n") >= max(1.0, share * total)
     known = values.where(frequent).select("term", *columns).toArrow().combine_chunks()
     weights = np.array([known.column(c).to_numpy() for c in columns])
