@@ -5,8 +5,9 @@ doesn't know is scored by its letter groups of five; if none of these is known,
 those of four, and so on down to single letters. A text's language is the one with
 the highest sum.
 
-Learning counts words of all labelled documents in Spark. The model keeps words and
-groups above a share of their language's total, so it has at most ``1 / share`` entries
+Learning counts words of all labelled documents in Spark, and letter groups over all of
+these words: where a script has no blanks, hardly any word repeats, but its letter groups
+do. The model keeps words and groups above a share of their language's total, so it has at most ``1 / share`` entries
 per language and length, whatever the size of the corpus.
 """
 
@@ -86,45 +87,86 @@ def count_words(docs: DataFrame, label: str) -> DataFrame:
     return labelled.mapInArrow(run, "language string, word string, n long").groupBy("language", "word").agg(F.sum("n").alias("n"))
 
 
-def above_share(counts: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys that make up at least ``share`` of a language's total: at most ``1 / share`` of them."""
-    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
-    return counts.join(F.broadcast(totals), "language").where(F.col("n") >= share * F.col("total")).select("language", key, "n", "total")
+def groups_of(words: list[str], languages: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, list[str], np.ndarray]]:
+    """For each length up to ``LONGEST_GROUP``: language, letters and count of the words' letter groups."""
+    padded = [f" {w} " for w in words]
+    letters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    sizes = np.array([len(w) for w in padded])
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    weights = np.repeat(counts, sizes)
+    codes = np.unique(letters, return_inverse=True)[1]
+    width = int(codes.max(initial=0)) + 1
+    # A group is numbered by its language and letters: by the number of all but its last letter, and that one.
+    at, numbers = np.arange(len(letters)), np.repeat(languages, sizes)
+    for size in range(1, LONGEST_GROUP + 1):
+        inside = at + size <= ends[at]
+        at, numbers = at[inside], numbers[inside]
+        _, first, numbers = np.unique(numbers * width + codes[at + size - 1], return_index=True, return_inverse=True)
+        totals = np.bincount(numbers, weights[at], minlength=len(first)).astype(np.int64)
+        places = at[first]
+        texts = np.ascontiguousarray(letters[places[:, None] + np.arange(size)]).view(f"<U{size}").ravel().tolist()
+        yield np.repeat(languages, sizes)[places], texts, totals
+
+
+def count_groups(words: DataFrame) -> DataFrame:
+    """``language``, ``size``, ``letters`` and ``n`` over all ``words``, as often as they occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "word"):
+            names = part.column("language").dictionary_encode()
+            found = groups_of(part.column("word").to_pylist(), names.indices.to_numpy().astype(np.int64), part.column("n").to_numpy())
+            for size, (languages, texts, totals) in enumerate(found, 1):
+                yield pa.RecordBatch.from_arrays(
+                    [names.dictionary.take(pa.array(languages)), pa.array(np.full(len(texts), size, np.int32)), pa.array(texts, pa.string()), pa.array(totals)],
+                    ["language", "size", "letters", "n"],
+                )
+
+    found = words.select("language", "word", "n").mapInArrow(run, "language string, size int, letters string, n long")
+    return found.where("letters <> ' '").groupBy("language", "size", "letters").agg(F.sum("n").alias("n"))
+
+
+def above_share(counts: DataFrame, totals: DataFrame, keys: list[str], share: float) -> DataFrame:
+    """Rows that make up at least ``share`` of their total: at most ``1 / share`` for each of ``keys``."""
+    return counts.join(F.broadcast(totals), keys).where(F.col("n") >= share * F.col("total")).drop("total")
+
+
+def log_shares(rows: list[tuple[str, str, int]], totals: dict[str, int], languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """The distinct texts of ``rows`` (language, text, count) and their smoothed log frequencies."""
+    column = {x: k for k, x in enumerate(languages)}
+    table: dict[str, np.ndarray] = {}
+    for language, text, n in rows:
+        table.setdefault(text, np.zeros(len(languages)))[column[language]] = n
+    every = np.array(list(table.values())).reshape(-1, len(languages))
+    whole = np.array([totals.get(x, 0) for x in languages])
+    return list(table), np.log((every + 0.5) / (whole + 0.5 * max(len(table), 1)))
 
 
 def learn_languages(docs: DataFrame, label: str = "lang", text_col: str = "text", share: float = 2e-5) -> LanguageModel:
     """Learn from every document of ``docs`` that has a label.
 
-    Letter groups are learnt from the words above ``share`` and weighted by how often
-    they occur. ``share`` bounds the model: 50,000 words per language by default. Labels
-    are assumed to be a short list, as languages are."""
+    Letter groups are learnt from all words and weighted by how often they occur. ``share``
+    bounds the model: 50,000 words, and as many groups of each length, per language by
+    default. Every label with a letter in any of its documents is a language. Labels are
+    assumed to be a short list, as languages are."""
     work = WorkTables(docs.sparkSession, "language-id")
     counts = work.keep(count_words(docs.withColumn("text", F.col(text_col)), label), "words")
-    rows = above_share(counts, "word", share).collect()
-    languages = sorted({r["language"] for r in rows})
+    totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
+    whole = {r.language: r.total for r in totals.collect()}
+    languages = sorted(whole)
     if not languages:
         return LanguageModel([], [], np.zeros((0, 0)), {}, np.zeros(0))
-    column = {x: k for k, x in enumerate(languages)}
-    totals = np.ones(len(languages))
-    words: dict[str, np.ndarray] = {}
-    groups: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GROUP + 1)]
-    for r in rows:
-        k = column[r["language"]]
-        totals[k] = r["total"]
-        words.setdefault(r["word"], np.zeros(len(languages)))[k] = r["n"]
-        padded = f" {r['word']} "
-        for size in range(1, LONGEST_GROUP + 1):
-            table = groups[size]
-            for at in range(len(padded) - size + 1):
-                if (group := padded[at:at + size]) != " ":
-                    table.setdefault(group, np.zeros(len(languages)))[k] += r["n"]
-    scores = np.log((np.array(list(words.values())) + 0.5) / (totals + 0.5 * len(words)))
+    frequent = above_share(counts, totals, ["language"], share).select("language", "word", "n").collect()
+    words, scores = log_shares(frequent, whole, languages)
+
+    letters = work.keep(count_groups(counts), "groups")
+    totals = letters.groupBy("language", "size").agg(F.sum("n").alias("total"))
+    sums = totals.collect()
+    rows = above_share(letters, totals, ["language", "size"], share).select("size", "language", "letters", "n").collect()
     logs: dict[str, np.ndarray] = {}
-    for table in groups[1:]:
-        every = np.array(list(table.values()))
-        every = np.log((every + 0.5) / (every.sum(axis=0) + 0.5 * len(table)))
-        logs |= zip(table, every)
-    return LanguageModel(languages, list(words), scores, logs, np.full(len(languages), scores.min()))
+    for size in range(1, LONGEST_GROUP + 1):
+        logs |= zip(*log_shares([r[1:] for r in rows if r[0] == size], {r.language: r.total for r in sums if r["size"] == size}, languages))
+    lowest = np.log(0.5 / (max(whole.values()) + 0.5 * max(len(words), 1)))
+    return LanguageModel(languages, words, scores, logs, np.full(len(languages), lowest))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

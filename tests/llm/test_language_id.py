@@ -1,9 +1,10 @@
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.llm.language_id import drop_unidentified, fold, identify_languages, learn_languages
+from lakeshore.llm.language_id import count_groups, drop_unidentified, fold, identify_languages, learn_languages
 from lakeshore.sources.tables import read_table
 from tests.llm.conftest import by_id
 
@@ -40,6 +41,29 @@ def test_only_texts_without_letters_go(model, documents):
     assert set(by_id(kept)) == {1, 4}
 
 
+def test_a_language_whose_words_never_repeat_is_learnt(spark, documents):
+    # Made-up runs of characters without blanks, all different, beside a language with blanks.
+    signs = "天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏"
+    runs = ["".join(signs[(i * k + k * k) % len(signs)] for k in range(1, 9)) + signs[i // 24] + signs[i % 24] for i in range(400)]
+    rows = [(r, "zh") for r in runs] + [("the cat and the dog", "en")] * 50
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), share=0.005)
+    assert model.languages == ["en", "zh"]
+    assert not set(runs) & set(model.words)
+    found = by_id(identify_languages(documents({1: signs[5:12], 2: "the dogs"}), model))
+    assert (found[1]["lang_pred"], found[2]["lang_pred"]) == ("zh", "en")
+
+
+def test_letter_groups_are_counted_over_all_words(spark):
+    words = [("en", "tree", 3), ("en", "thé", 2), ("de", "tee", 5), ("de", "𝒳", 1)]
+    want = Counter()
+    for language, word, n in words:
+        for size in range(1, 6):
+            for k in range(len(word) + 3 - size):
+                want[language, size, f" {word} "[k:k + size]] += n
+    found = count_groups(spark.createDataFrame(words, "language string, word string, n long")).collect()
+    assert {(r.language, r["size"], r.letters): r.n for r in found} == {k: n for k, n in want.items() if k[2] != " "}
+
+
 def test_no_labels_and_no_rows(spark, documents, model):
     nothing = learn_languages(documents({1: "a b"}))
     assert by_id(identify_languages(documents({1: "a b"}), nothing))[1]["lang_pred"] == "und"
