@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.terms import with_rows
 from lakeshore.llm.text import Words, byte_set, slices, split_words, text_bytes
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -136,23 +137,27 @@ def benchmark_hits(
 
     A benchmark item of fewer than ``window`` words is one window. Null texts, and texts
     without words, match nothing. Repeated documents each give a row; repeated items count
-    once. Other columns are ignored. A benchmark without text leaves every document clean."""
+    once. Other columns are ignored. A benchmark without text leaves every document clean.
+    If the benchmark exceeds ``automaton_bytes``, ``docs`` must be read from files, as it is
+    read more than once."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     questions = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").distinct()
     size = questions.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // automaton_bytes + 1
+    if parts > 1:
+        # What the parts find in a row is put together by its number: ids may repeat or be missing.
+        texts = with_rows(texts).select(F.struct("row", "doc_id").alias("doc_id"), "text")
     found = None
     for part in range(parts):
         share = questions.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         one = scan(texts, [tuple(r) for r in share.collect()], window)
         found = one if found is None else found.unionByName(one)
     if parts > 1:
-        # Rows that repeat an id are told apart by their number of words.
         found = found.groupBy("doc_id", "n_words").agg(
             F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
             F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-        )
+        ).withColumn("doc_id", F.col("doc_id.doc_id"))
     return found.select(
         "doc_id",
         "n_words",

@@ -45,6 +45,15 @@ def test_hits_match_a_direct_search(spark, documents):
         assert found(benchmark_hits(documents(DOCS), items, window, automaton_bytes=20)) == want
 
 
+def test_repeated_and_missing_ids_give_a_row_each_for_any_size_of_benchmark(spark, documents):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    docs = documents([(1, "one two"), (1, "one two"), (None, "one two three"), (None, "größe ist 5"), (None, "größe ist 5 m"), (None, "a b c d")])
+    want = [(1, 2, ["11", "2"]), (1, 2, ["11", "2"]), (None, 3, ["11", "2"]), (None, 3, []), (None, 4, ["5"]), (None, 4, [])]
+    for size in (8 << 20, 20):
+        found = benchmark_hits(docs, items, 4, automaton_bytes=size).collect()
+        assert sorted([(r.doc_id, r.n_words, r.item_ids) for r in found], key=str) == sorted(want, key=str)
+
+
 def test_spans_lie_in_the_original_text(spark, documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     spans = {i: r["spans"] for i, r in by_id(benchmark_hits(documents(DOCS), items, 4)).items()}
