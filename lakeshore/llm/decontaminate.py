@@ -169,6 +169,10 @@ def benchmark_hits(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold any benchmark window."""
-    found = benchmark_hits(docs, benchmark, window).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold any benchmark window.
+
+    Documents are told apart by their text, so ids may repeat or be missing."""
+    digest = F.sha2("text", 256)
+    found = benchmark_hits(docs.select(digest.alias("digest"), "text"), benchmark, window, id_col="digest")
+    keyed = docs.select(F.coalesce(digest, F.lit("")).alias("doc_id"), F.struct("*").alias("doc"))
+    return keyed.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select("doc.*")

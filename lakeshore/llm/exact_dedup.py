@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.llm.filters import IdFilter
 from lakeshore.llm.tables import WorkTables
 from lakeshore.llm.text import slices, text_bytes
 
@@ -150,6 +151,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, the one with the largest id."""
-    copies = exact_copies(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group of equal texts, one with the largest id.
+
+    Rows are grouped by their text, so ids may repeat or be missing."""
+    work = WorkTables(docs.sparkSession, "exact-copies")
+    repeated = work.keep(exact_copies(docs, id_col, text_col).where("group_size > 1").select(F.col("text_sha256").alias("digest")).distinct(), "repeated")
+    keyed = docs.select(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("digest"), F.struct("*").alias("doc"))
+    # Most texts occur once: they are left out before anything is shuffled.
+    suspects = IdFilter(repeated)
+    chosen = suspects.split(keyed).groupBy("digest").agg(F.max_by("doc", F.struct(F.col("doc")[id_col])).alias("doc"))
+    return suspects.split(keyed, passing=False).select("doc.*").unionAll(chosen.select("doc.*"))

@@ -39,5 +39,4 @@ class IdFilter:
                 here = (shared.value[slots >> 6] >> (slots & 63)) & 1 == 1
                 yield batch.drop_columns(["_slot"]).filter(pa.array(here == passing))
 
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        return df.select("*", F.pmod(F.xxhash64(self.column), F.lit(self.slots)).alias("_slot")).mapInArrow(run, schema)
+        return df.select("*", F.pmod(F.xxhash64(self.column), F.lit(self.slots)).alias("_slot")).mapInArrow(run, df.schema)

@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lakeshore.llm.tables import WorkTables
 from lakeshore.llm.text import byte_set, slices, split_words, text_bytes
@@ -176,7 +177,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     Only the text is looked at. Texts that are null or without letters are ``und`` with
     score 0, as is every text if the model has learnt nothing. Equal sums go to the
     language that sorts first."""
-    kind = docs.schema[id_col].dataType.simpleString()
+    schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +206,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 score, names = np.zeros(n), np.full(n, UNKNOWN, object)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
 
 
 def fold(id_col: str, folds: int) -> Column:
@@ -215,5 +216,6 @@ def fold(id_col: str, folds: int) -> Column:
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the texts that are in no language: those without a single letter."""
-    rejected = identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    # Whole rows go through in place of ids, which may repeat or be missing.
+    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model, id_col="doc")
+    return found.where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")

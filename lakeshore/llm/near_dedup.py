@@ -302,6 +302,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 75, id_col: str
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    copies = near_copies(docs, width, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group of near copies, one with the smallest id.
+
+    Rows are told apart by a 64-bit hash of their text, so ids may repeat or be missing.
+    Equal texts are near copies, unless they have no words."""
+    work = WorkTables(docs.sparkSession, "near-copies")
+    keyed = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"), "text", F.struct("*").alias("doc"))
+    found = work.keep(near_copies(keyed, width, percent, id_col="key").where("n_shingles > 0").select("component_id", F.col("doc_id").alias("key")), "found")
+    groups = work.keep(found.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1").select("component_id"), "groups")
+    members = work.keep(IdFilter(groups).split(found).distinct(), "members")
+
+    # Most documents resemble no other: they are left out before anything is shuffled.
+    suspects, keyed = IdFilter(members.select("key")), keyed.select("key", "doc")
+    grouped = suspects.split(keyed).join(members, "key", "left")
+    alone = F.when(F.col("component_id").isNull(), F.monotonically_increasing_id())
+    first = F.min_by("doc", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id"))
+    chosen = grouped.withColumn("alone", alone).groupBy("component_id", "alone").agg(first.alias("doc"))
+    return suspects.split(keyed, passing=False).select("doc.*").unionAll(chosen.select("doc.*"))
