@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, quality, repeats, token_counts, warc
+from lakeshore.llm import decontaminate, exact_dedup, language_id, lm_scoring, near_dedup, packing, quality, repeats, simhash, token_counts, warc
 from lakeshore.sources.tables import read_table
 
 
@@ -27,6 +27,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_copies(read_table(spark, data_dir, "documents"), width=5, percent=75)
 
 
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"), width=3, radius=3)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold ten consecutive words of a benchmark item."""
     found = decontaminate.benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)
