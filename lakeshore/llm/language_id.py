@@ -7,19 +7,19 @@ the highest sum.
 
 Learning counts words of all labelled documents in Spark, and letter groups over all of
 these words: where a script has no blanks, hardly any word repeats, but its letter groups
-do. The model keeps words and groups above a share of their language's total, so it has at most ``1 / share`` entries
-per language and length, whatever the size of the corpus.
+do. The model keeps words and groups above a share of their language's total, so it has at
+most ``1 / share`` entries per language and length, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -32,25 +32,57 @@ NOT_LETTERS = byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 UNKNOWN = "und"
 LONGEST_GROUP = 5
 
+# Text identified at once in a task.
+READ_BYTES = 4 << 20
+
+
+def letter_keys(letters: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit number for the group of ``size`` letters from each place on."""
+    keys = np.full(len(at), size, np.uint64)
+    for k in range(size):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + letters[at + k]
+    return keys
+
+
+def padded_letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all words, each with a blank on either side, and how many each has."""
+    padded = [f" {w} " for w in words]
+    return np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), np.array([len(w) for w in padded], np.int64)
+
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language (columns) of words, and of letter groups by length."""
+    """Log frequencies by language (columns) of words, and of letter groups by length.
+
+    ``groups`` has the sorted keys and the scores for each length from one on."""
 
     languages: list[str]
-    words: list[str]
+    words: pa.Array
     word_scores: np.ndarray
-    groups: dict[str, np.ndarray]
+    groups: list[tuple[np.ndarray, np.ndarray]]
     floor: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Score of a word that isn't known: the mean over its longest known letter groups."""
-        padded = f" {word} "
-        for size in range(LONGEST_GROUP, 0, -1):
-            known = [s for k in range(len(padded) - size + 1) if (s := self.groups.get(padded[k:k + size])) is not None]
-            if known:
-                return sum(known) / len(known)
-        return self.floor
+    def unseen(self, words: list[str]) -> np.ndarray:
+        """Scores of words that aren't known: the mean over their longest known letter groups."""
+        letters, sizes = padded_letters(words)
+        owner, ends = np.repeat(np.arange(len(words)), sizes), np.repeat(np.cumsum(sizes), sizes)
+        scores = np.tile(self.floor, (len(words), 1))
+        waiting = np.ones(len(words), bool)
+        for size in range(len(self.groups), 0, -1):
+            keys, known = self.groups[size - 1]
+            at = np.flatnonzero(waiting[owner] & (np.arange(len(letters)) + size <= ends))
+            if not len(at) or not len(keys):
+                continue
+            wanted = letter_keys(letters, at, size)
+            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            here = keys[place] == wanted
+            own, place = owner[at[here]], place[here]
+            counts = np.bincount(own, minlength=len(words))
+            found = counts > 0
+            for k in range(scores.shape[1]):
+                scores[found, k] = (np.bincount(own, known[place, k], minlength=len(words)) / np.maximum(counts, 1))[found]
+            waiting &= ~found
+        return scores
 
 
 def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -90,9 +122,7 @@ def count_words(docs: DataFrame, label: str) -> DataFrame:
 
 def groups_of(words: list[str], languages: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, list[str], np.ndarray]]:
     """For each length up to ``LONGEST_GROUP``: language, letters and count of the words' letter groups."""
-    padded = [f" {w} " for w in words]
-    letters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    sizes = np.array([len(w) for w in padded])
+    letters, sizes = padded_letters(words)
     ends = np.repeat(np.cumsum(sizes), sizes)
     weights = np.repeat(counts, sizes)
     codes = np.unique(letters, return_inverse=True)[1]
@@ -155,7 +185,7 @@ def learn_languages(docs: DataFrame, label: str = "lang", text_col: str = "text"
     whole = {r.language: r.total for r in totals.collect()}
     languages = sorted(whole)
     if not languages:
-        return LanguageModel([], [], np.zeros((0, 0)), {}, np.zeros(0))
+        return LanguageModel([], pa.array([], pa.string()), np.zeros((0, 0)), [], np.zeros(0))
     frequent = above_share(counts, totals, ["language"], share).select("language", "word", "n").collect()
     words, scores = log_shares(frequent, whole, languages)
 
@@ -163,11 +193,42 @@ def learn_languages(docs: DataFrame, label: str = "lang", text_col: str = "text"
     totals = letters.groupBy("language", "size").agg(F.sum("n").alias("total"))
     sums = totals.collect()
     rows = above_share(letters, totals, ["language", "size"], share).select("size", "language", "letters", "n").collect()
-    logs: dict[str, np.ndarray] = {}
+    groups = []
     for size in range(1, LONGEST_GROUP + 1):
-        logs |= zip(*log_shares([r[1:] for r in rows if r[0] == size], {r.language: r.total for r in sums if r["size"] == size}, languages))
+        texts, logs = log_shares([r[1:] for r in rows if r[0] == size], {r.language: r.total for r in sums if r["size"] == size}, languages)
+        spelt = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        keys = letter_keys(spelt, np.arange(len(texts)) * size, size)
+        order = np.argsort(keys)
+        groups.append((keys[order], logs[order]))
     lowest = np.log(0.5 / (max(whole.values()) + 0.5 * max(len(words), 1)))
-    return LanguageModel(languages, words, scores, logs, np.full(len(languages), lowest))
+    return LanguageModel(languages, pa.array(words, pa.string()), scores, groups, np.full(len(languages), lowest))
+
+
+class Identifier:
+    """Languages of whole columns of text, by a model that every task has a copy of."""
+
+    def __init__(self, spark: SparkSession, model: LanguageModel) -> None:
+        # Plain arrays: tasks needn't have this package to read them.
+        self.shared = spark.sparkContext.broadcast((model.languages, model.words, model.word_scores, model.groups, model.floor))
+
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The language of each text, and its share of the probability."""
+        model = LanguageModel(*self.shared.value)
+        n, width = len(texts), len(model.languages)
+        words, codes, rows, counts = distinct_words(*text_bytes(texts))
+        sums, total = np.zeros((width, n)), np.bincount(rows, counts, minlength=n)
+        if not len(codes) or not width:
+            return np.full(n, UNKNOWN, object), np.zeros(n)
+        place = pc.fill_null(pc.index_in(pa.array(words, pa.string()), model.words), -1).to_numpy()
+        scores = model.word_scores[np.maximum(place, 0)]
+        new = np.intersect1d(np.flatnonzero(place < 0), codes)
+        scores[new] = model.unseen([words[k] for k in new])
+        for k in range(width):
+            sums[k] = np.bincount(rows, scores[codes, k] * counts, minlength=n)
+        # Words of a text aren't independent: its evidence grows with the root of their number.
+        spread = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(total, 1)))
+        names = np.where(total > 0, np.array(model.languages, object)[sums.argmax(axis=0)], UNKNOWN)
+        return names, np.where(total > 0, 1 / spread.sum(axis=0), 0.0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,32 +239,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     score 0, as is every text if the model has learnt nothing. Equal sums go to the
     language that sorts first."""
     schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    identifier = Identifier(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        known = pa.array(model.words, pa.string())
-        width = len(model.languages)
-        for part in slices(batches, "text", 8 << 20):
-            n = part.num_rows
-            texts, codes, rows, counts = distinct_words(*text_bytes(part.column("text")))
-            sums, total = np.zeros((width, n)), np.bincount(rows, counts, minlength=n)
-            if len(codes) and width:
-                place = pc.fill_null(pc.index_in(pa.array(texts, pa.string()), known), -1).to_numpy()
-                scores = model.word_scores[np.maximum(place, 0)]
-                for k in np.intersect1d(np.flatnonzero(place < 0), codes):
-                    scores[k] = model.unseen(texts[k])
-                for k in range(width):
-                    sums[k] = np.bincount(rows, scores[codes, k] * counts, minlength=n)
-            lettered = (total > 0) & (width > 0)
-            if width:
-                best = sums.argmax(axis=0)
-                # Words of a text aren't independent: its evidence grows with the root of their number.
-                spread = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(total, 1)))
-                score = np.where(lettered, 1 / spread.sum(axis=0), 0.0)
-                names = np.where(lettered, np.array(model.languages, object)[best], UNKNOWN)
-            else:
-                score, names = np.zeros(n), np.full(n, UNKNOWN, object)
+        for part in slices(batches, "text", READ_BYTES):
+            names, score = identifier.predict(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
@@ -214,8 +254,18 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the texts that are in no language: those without a single letter."""
-    # Whole rows go through in place of ids, which may repeat or be missing.
-    found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model, id_col="doc")
-    return found.where(F.col("lang_pred") != UNKNOWN).select("doc_id.*")
+def in_languages(docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, least_score: float = 0.0) -> DataFrame:
+    """``docs`` whose text is in one of ``languages`` (any known one by default), with at least
+    ``least_score``.
+
+    Texts without a letter are in no language. Rows are judged one by one, so ids may repeat
+    or be missing, and each row passes through Python once."""
+    identifier = Identifier(docs.sparkSession, model)
+    wanted = list(model.languages if languages is None else languages)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", READ_BYTES):
+            names, score = identifier.predict(part.column("text"))
+            yield part.filter(pa.array(np.isin(names.astype(str), wanted) & (score >= least_score)))
+
+    return docs.mapInArrow(run, docs.schema)

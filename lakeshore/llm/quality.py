@@ -168,10 +168,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, at_least: int, id_col:
     Null text counts as empty and is graded by its length alone. Rows that repeat are
     graded alike; other columns are ignored."""
     kind = docs.schema[id_col].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays: tasks needn't have this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, model = WordHasher(), shared.value
+        hasher, model = WordHasher(), OrdinalModel(*shared.value)
         for part in slices(batches, "text"):
             above = model.above(text_features(*text_bytes(part.column("text")), hasher).dot(model.weights))
             tail = above[:, at_least - 1]

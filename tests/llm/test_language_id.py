@@ -1,10 +1,11 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.llm.language_id import count_groups, drop_unidentified, fold, identify_languages, learn_languages
+from lakeshore.llm.language_id import count_groups, fold, identify_languages, in_languages, learn_languages, letter_keys
 from lakeshore.sources.tables import read_table
 from tests.llm.conftest import by_id
 
@@ -30,17 +31,33 @@ def test_known_words_decide_before_letter_groups(model, documents):
 
 
 def test_longer_letter_groups_come_first(model):
-    assert "baum" in model.words
-    assert model.unseen("baumx").tolist() == (sum(model.groups[g] for g in (" baum",)) / 1).tolist()
+    def scores(group):
+        keys, known = model.groups[len(group) - 1]
+        wanted = letter_keys(np.array([ord(c) for c in group], np.uint32), np.zeros(1, np.int64), len(group))
+        return known[keys.tolist().index(wanted[0])]
+
+    assert "baum" in model.words.to_pylist()
+    found = model.unseen(["baumx", "xbaum", "thhund", "漢"])
+    assert found[0].tolist() == scores(" baum").tolist()
+    assert found[1].tolist() == scores("baum ").tolist()
+    assert found[2] == pytest.approx(scores("hund "))
+    assert found[3].tolist() == model.floor.tolist()
 
 
 def test_only_texts_without_letters_go(model, documents):
     docs = documents({1: "any words", 2: "12", 3: None, 4: "漢"})
-    kept = drop_unidentified(docs, model)
+    kept = in_languages(docs, model)
     assert kept.columns == docs.columns
     assert set(by_id(kept)) == {1, 4}
 
 
+def test_languages_and_a_least_score_can_be_chosen(model, documents):
+    docs = documents([(1, "the cat and the dog"), (None, "der Hund und der Baum"), (1, "der Baum"), (3, "the der")])
+    assert [r.text for r in in_languages(docs, model, ["en"], 0.9).collect()] == ["the cat and the dog"]
+    assert sorted(r.text for r in in_languages(docs, model, ["de"], 0.9).collect()) == ["der Baum", "der Hund und der Baum"]
+    assert in_languages(docs, model, []).count() == 0
+
+
 def test_a_language_whose_words_never_repeat_is_learnt(spark, documents):
     # Made-up runs of characters without blanks, all different, beside a language with blanks.
     signs = "天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往秋收冬藏"
@@ -48,7 +65,7 @@ def test_a_language_whose_words_never_repeat_is_learnt(spark, documents):
     rows = [(r, "zh") for r in runs] + [("the cat and the dog", "en")] * 50
     model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), share=0.005)
     assert model.languages == ["en", "zh"]
-    assert not set(runs) & set(model.words)
+    assert not set(runs) & set(model.words.to_pylist())
     found = by_id(identify_languages(documents({1: signs[5:12], 2: "the dogs"}), model))
     assert (found[1]["lang_pred"], found[2]["lang_pred"]) == ("zh", "en")
 

@@ -98,14 +98,21 @@ def test_nothing_to_learn_from_and_no_rows(documents):
     assert language_model_scores(documents([]), F.lit(False)).count() == 0
 
 
+def test_repeated_rows_missing_ids_and_clashing_columns(spark):
+    rows = [(1, "a b", 5, "x"), (1, "a b", 6, "y"), (None, "c " * 70, 7, None), (2, "a", 8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int, known string")
+    found = language_model_scores(docs, F.lit(False)).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens) for r in found) == [("1", 3, 3, 79), ("1", 3, 3, 79), ("2", 2, 2, 79), ("None", 71, 71, 79)]
+
+
 def test_network_learns_from_every_training_document_once(spark, tmp_path, monkeypatch):
     # Over two million words.
     spark.range(3000).selectExpr("id AS doc_id", "repeat(concat('w', id % 50, ' '), 800) AS text").write.parquet(f"{tmp_path}/docs")
     seen, train_round = [], lm_scoring.train_round
 
-    def watched(texts, *rest):
-        seen.extend(r.doc_id for r in texts.select("doc_id").collect())
-        return train_round(texts, *rest)
+    def watched(encoded, *rest):
+        seen.extend(r.doc_id for r in encoded.select("doc_id").collect())
+        return train_round(encoded, *rest)
 
     monkeypatch.setattr(lm_scoring, "train_round", watched)
     language_model_scores(spark.read.parquet(f"{tmp_path}/docs"), F.col("doc_id") % 10 == 0)
