@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.llm.decontaminate import drop_contaminated
 from lakeshore.llm.exact_dedup import drop_exact_copies
-from lakeshore.llm.language_id import drop_unidentified, learn_languages
+from lakeshore.llm.language_id import in_languages, learn_languages
 from lakeshore.llm.near_dedup import drop_near_copies
 from lakeshore.llm.packing import pack, token_pieces, tokenizer_file
 from lakeshore.llm.tables import WorkTables
@@ -18,8 +18,8 @@ from lakeshore.sources.tables import read_table
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in some language; those without a single letter go."""
-    return drop_unidentified(docs, learn_languages(docs))
+    """Documents in one of the corpus's languages; those without a single letter are in none."""
+    return in_languages(docs, learn_languages(docs))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
