@@ -1,20 +1,25 @@
 """Finding benchmark questions and answers inside documents.
 
 Every run of ``window`` words of a benchmark item becomes a pattern of one
-Aho-Corasick automaton. Documents are brought to the same normal form (ASCII
-letters in lower case, words parted by one blank) and each text is scanned once,
-however many items there are. Word positions in the normal form lead back to
-offsets in the original text.
+Aho-Corasick automaton. It reads words by number, not by letter, so it stays small. Words
+are those of the normal form (ASCII letters in lower case, marks left out). Each text is
+scanned once, however many items there are, and word positions lead back to offsets in
+the original text.
+
+Most pairs of neighbouring words in a document are in no benchmark item. A pattern can't
+reach across such a pair, so the automaton only reads what lies between them.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,59 +29,81 @@ from lakeshore.llm.text import Words, byte_set, slices, split_words, text_bytes
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 NOT_IN_WORDS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 
-# Benchmark text behind one automaton. A larger benchmark is matched in parts.
-AUTOMATON_BYTES = 8 << 20
-
-
-def spaced(words: Words) -> tuple[str, np.ndarray]:
-    """The words, each with a blank before and after it (neighbours share one), and
-    the place of the blank after each word. A line feed separates documents.
-
-    Every byte becomes one character, so places count bytes."""
-    sizes = words.sizes
-    documents = words.document
-    breaks = np.zeros(len(sizes), np.int64)
-    breaks[1:] = 2 * (documents[1:] != documents[:-1])
-    begins = np.cumsum(breaks + 1) + words.starts
-    line = np.full(len(words.letters) + len(sizes) + int(breaks.sum()) + 1, 0x20, np.uint8)
-    line[np.arange(len(words.letters)) + np.repeat(begins - words.starts, sizes)] = words.letters
-    line[begins[breaks > 0] - 2] = 0x0A
-    return line.tobytes().decode("latin-1"), begins + sizes
-
-
-def build_automaton(items: list[tuple[int, str]], window: int) -> ahocorasick.Automaton | None:
-    """An automaton over all windows: each leads to its length and the items that have it."""
-    found: dict[str, set[int]] = defaultdict(set)
-    lengths: dict[str, int] = {}
-    for number, text in items:
-        raw = np.frombuffer(text.encode(), np.uint8)
-        words = split_words(raw, np.array([0, len(raw)]), NOT_IN_WORDS)
-        if not len(words.starts):
-            continue
-        line, ends = spaced(words)
-        size = min(window, len(ends))
-        begins = np.concatenate(([0], ends[:-1]))
-        for k in range(len(ends) - size + 1):
-            pattern = line[begins[k]:ends[k + size - 1] + 1]
-            found[pattern].add(number)
-            lengths[pattern] = size
-    if not found:
-        return None
-    automaton = ahocorasick.Automaton()
-    for pattern, numbers in found.items():
-        automaton.add_word(pattern, (lengths[pattern], tuple(numbers)))
-    automaton.make_automaton()
-    return automaton
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+# Benchmark words behind one automaton, which has at most ``window`` nodes for each: about 300 MB
+# for a window of ten. A larger benchmark is matched in parts.
+AUTOMATON_WORDS = 400_000
+
+
+@dataclass
+class Patterns:
+    """The windows of benchmark items as sequences of word numbers; 0 is any other word.
+
+    ``pairs`` has all neighbours within items, sorted, each as one number."""
+
+    words: pa.Array
+    pairs: np.ndarray
+    automaton: ahocorasick.Automaton
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str]], window: int) -> Patterns | None:
+        split = split_words(*text_bytes(pa.array([text for _, text in items], pa.string())), NOT_IN_WORDS)
+        if not len(split.starts):
+            return None
+        coded = split.strings().dictionary_encode()
+        numbers = coded.indices.to_numpy().astype(np.int64) + 1
+        found: dict[tuple, tuple] = {}
+        for (item, _), low, high in zip(items, split.bounds[:-1].tolist(), split.bounds[1:].tolist()):
+            own = tuple(numbers[low:high].tolist())
+            size = min(window, len(own))
+            for pattern in {own[k:k + size] for k in range(len(own) - size + 1)} if own else ():
+                found[pattern] = (*found.get(pattern, ()), item)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for pattern, owners in found.items():
+            automaton.add_word(pattern, (len(pattern), owners))
+        automaton.make_automaton()
+        width = len(coded.dictionary) + 1
+        # An item of one word is a pair with no second word.
+        single = numbers[split.bounds[:-1][split.count == 1]] * width
+        inside = np.flatnonzero(np.diff(split.document) == 0)
+        return cls(coded.dictionary, np.unique(np.concatenate((numbers[inside] * width + numbers[inside + 1], single))), automaton)
+
+    def matches(self, words: Words) -> Iterator[tuple[int, int, tuple]]:
+        """For each pattern found: its last word, its length and its items."""
+        coded = words.strings().dictionary_encode()
+        numbers = (pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy().astype(np.int64) + 1)[coded.indices.to_numpy()]
+        width = len(self.words) + 1
+        follow = np.where(np.diff(words.document, append=-1) == 0, np.append(numbers[1:], 0), 0)
+        known = np.flatnonzero(numbers)
+        near = np.zeros(len(numbers) + 1, bool)
+        paired = known[self.has(numbers[known] * width + follow[known]) & (follow[known] > 0)]
+        near[paired] = near[paired + 1] = True
+        near[known[self.has(numbers[known] * width)]] = True
+        read = np.flatnonzero(near)
+        if len(read):
+            # A gap in the words read, or the end of a document, is a 0.
+            breaks = np.flatnonzero((np.diff(read) > 1) | (np.diff(words.document[read]) > 0)) + 1
+            sequence, place = np.insert(numbers[read], breaks, 0), np.insert(read, breaks, -1)
+            for end, (size, items) in self.automaton.iter(tuple(sequence.tolist())):
+                yield int(place[end]), size, items
+
+    def has(self, pairs: np.ndarray) -> np.ndarray:
+        return self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
 
 
 def scan(docs: DataFrame, items: list[tuple[int, str]], window: int) -> DataFrame:
     """``doc_id``, ``n_words``, ``hits`` (numbers of hit words), ``spans`` (byte ranges of
     the original text) and ``items`` (numbers of found items) of every row of ``docs``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    # Python processes outlive a task: the patterns are built once in each and kept beside the items.
+    shared = docs.sparkSession.sparkContext.broadcast({"items": items})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(shared.value, window)
+        held = shared.value
+        if "patterns" not in held:
+            held["patterns"] = Patterns.of(held["items"], window)
+        patterns = held["patterns"]
         for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             words = split_words(data, offsets, NOT_IN_WORDS)
@@ -84,16 +111,13 @@ def scan(docs: DataFrame, items: list[tuple[int, str]], window: int) -> DataFram
             hits: list[list[int]] = [[] for _ in range(n)]
             spans: list[list[dict]] = [[] for _ in range(n)]
             items_of: list[list[int]] = [[] for _ in range(n)]
-            matches = []
-            if automaton is not None and len(words.starts):
-                line, ends = spaced(words)
-                matches = list(automaton.iter(line))
+            matches = list(patterns.matches(words)) if patterns and len(words.starts) else []
             if matches:
-                last = np.searchsorted(ends, [end for end, _ in matches])
+                last = np.array([m[0] for m in matches])
                 owner = np.searchsorted(words.bounds, last, "right") - 1
-                depth = np.zeros(len(ends) + 1, np.int64)
+                depth = np.zeros(len(words.starts) + 1, np.int64)
                 seen: dict[int, set[int]] = defaultdict(set)
-                for k, doc, (_, (size, numbers)) in zip(last.tolist(), owner.tolist(), matches):
+                for doc, (k, size, numbers) in zip(owner.tolist(), matches):
                     depth[k - size + 1] += 1
                     depth[k + 1] -= 1
                     seen[doc].update(numbers)
@@ -127,7 +151,7 @@ def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_words: int = AUTOMATON_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -138,12 +162,12 @@ def benchmark_hits(
     A benchmark item of fewer than ``window`` words is one window. Null texts, and texts
     without words, match nothing. Repeated documents each give a row; repeated items count
     once. Other columns are ignored. A benchmark without text leaves every document clean.
-    If the benchmark exceeds ``automaton_bytes``, ``docs`` must be read from files, as it is
+    If the benchmark exceeds ``automaton_words``, ``docs`` must be read from files, as it is
     read more than once."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     questions = benchmark.where("text IS NOT NULL AND item_id IS NOT NULL").select("item_id", "text").distinct()
-    size = questions.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = size // automaton_bytes + 1
+    size = questions.agg(F.coalesce(F.sum(F.regexp_count("text", F.lit(WORD))), F.lit(0))).first()[0]
+    parts = size // automaton_words + 1
     if parts > 1:
         # What the parts find in a row is put together by its number: ids may repeat or be missing.
         texts = with_rows(texts).select(F.struct("row", "doc_id").alias("doc_id"), "text")

@@ -1,3 +1,4 @@
+import random
 import re
 
 from lakeshore.llm.decontaminate import benchmark_hits, drop_contaminated
@@ -42,15 +43,31 @@ def test_hits_match_a_direct_search(spark, documents):
     for window in (4, 10):
         want = expected(DOCS, ITEMS, window)
         assert found(benchmark_hits(documents(DOCS), items, window)) == want
-        assert found(benchmark_hits(documents(DOCS), items, window, automaton_bytes=20)) == want
+        assert found(benchmark_hits(documents(DOCS), items, window, automaton_words=4)) == want
+
+
+def test_random_words_match_a_direct_search(spark, documents):
+    rng = random.Random(4)
+    items = [(k, " ".join(rng.choice("abcd") for _ in range(rng.choice([1, 2, 3, 5, 9])))) for k in range(12) if k % 5]
+    docs = {k: " ".join(rng.choice("abcde") for _ in range(rng.randint(0, 60))) for k in range(80)}
+    for window in (3, 5):
+        found_here = found(benchmark_hits(documents(docs), spark.createDataFrame(items, "item_id long, text string"), window))
+        assert found_here == expected(docs, items, window)
+
+
+def test_extra_columns_may_clash(spark):
+    docs = spark.createDataFrame([(1, "one two", 7, "x")], "doc_id long, text string, row int, hits string")
+    items = spark.createDataFrame([(2, "One two", 1)], "item_id long, text string, doc_id int")
+    assert found(benchmark_hits(docs, items, 4, automaton_words=1)) == {1: (2, 2, ["2"], True)}
+    assert drop_contaminated(docs, items, 4).count() == 0
 
 
 def test_repeated_and_missing_ids_give_a_row_each_for_any_size_of_benchmark(spark, documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents([(1, "one two"), (1, "one two"), (None, "one two three"), (None, "größe ist 5"), (None, "größe ist 5 m"), (None, "a b c d")])
     want = [(1, 2, ["11", "2"]), (1, 2, ["11", "2"]), (None, 3, ["11", "2"]), (None, 3, []), (None, 4, ["5"]), (None, 4, [])]
-    for size in (8 << 20, 20):
-        found = benchmark_hits(docs, items, 4, automaton_bytes=size).collect()
+    for size in (400_000, 4):
+        found = benchmark_hits(docs, items, 4, automaton_words=size).collect()
         assert sorted([(r.doc_id, r.n_words, r.item_ids) for r in found], key=str) == sorted(want, key=str)
 
 
