@@ -6,8 +6,9 @@ that contain the same chosen place form one entry. The place is where the smalle
 of ``GRAM`` bytes lies within the string, so equal strings always choose alike, wherever
 they stand. Entries are ordered by the bytes at that place, then by their whole context.
 
-New documents get an array of their own, and arrays of equal size are merged, as in a
-binary counter: adding a batch costs a logarithmic number of passes over each entry.
+New documents get an array of their own. It is merge-scanned against the arrays there are for
+places that occur in both, and then arrays of equal size are merged, as in a binary counter:
+adding a batch costs a logarithmic number of passes over each entry.
 
 * An entry that occurs twice with its whole context: all its strings are repeated.
 * An entry whose place occurs elsewhere in another context lies at the edge of a repeated
@@ -18,6 +19,7 @@ binary counter: adding a batch costs a logarithmic number of passes over each en
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,36 +86,44 @@ def find_entries(data: np.ndarray, offsets: np.ndarray, hasher: StringHasher, wi
 
 
 class ArrayFamily:
-    """Sparse suffix arrays whose sizes double; ``levels`` maps a size to its table."""
+    """Sparse suffix arrays whose sizes double; ``levels`` maps a size to its table.
+
+    ``matched`` has the places that occur more than once in what was added so far."""
 
     def __init__(self, work: WorkTables) -> None:
         self.work = work
         self.levels: dict[int, DataFrame] = {}
+        self.matched: list[DataFrame] = []
         self.added = 0
 
-    def add(self, entries: DataFrame) -> None:
-        """Take in a batch of entries (``place``, ``context``), merging arrays of equal size."""
-        array = entries.select("place", "context", F.lit(1).cast("long").alias("n"))
-        size = 0
+    def add(self, entries: DataFrame) -> DataFrame:
+        """Take in a batch of entries (``place``, ``context``); returns the places it repeats.
+
+        The batch gets an array of its own, which is merge-scanned against every level for
+        places that they share. Then arrays of equal size are merged."""
         self.added += 1
+        array = self.merged(entries.select("place", "context", F.lit(1).cast("long").alias("n")), 0)
+        found = array.groupBy("place").agg(F.sum("n").alias("n")).where("n > 1").select("place")
+        for level in self.levels.values():
+            found = found.unionByName(level.select("place").join(array.select("place").hint("merge"), "place", "left_semi"))
+        self.matched.append(self.work.keep(found.distinct(), f"matched-{self.added}"))
+        size = 0
         while size in self.levels:
-            array = array.unionByName(self.levels.pop(size))
+            array = self.merged(array.unionByName(self.levels.pop(size)), size + 1)
             size += 1
-        array = array.groupBy("place", "context").agg(F.sum("n").alias("n")).sortWithinPartitions("place", "context")
-        self.levels[size] = self.work.keep(array, f"array-{self.added}-{size}")
+        self.levels[size] = array
+        return self.matched[-1]
+
+    def merged(self, entries: DataFrame, size: int) -> DataFrame:
+        array = entries.groupBy("place", "context").agg(F.sum("n").alias("n")).sortWithinPartitions("place", "context")
+        return self.work.keep(array, f"array-{self.added}-{size}")
 
     def repeated(self) -> DataFrame:
-        """``place``, ``context``, ``n`` and ``contexts`` (how many share the place), where either
-        number is above one."""
-        tables = list(self.levels.values())
-        every = tables[0]
-        for table in tables[1:]:
-            every = every.unionByName(table)
-        if len(tables) > 1:
-            every = every.groupBy("place", "context").agg(F.sum("n").alias("n"))
-        shared = every.groupBy("place").agg(F.count("*").alias("contexts")).where("contexts > 1")
-        shared = self.work.keep(shared, f"shared-places-{self.added}")
-        return every.join(shared, "place", "left").where("n > 1 OR contexts > 1").select("place", "context", "n", F.coalesce("contexts", F.lit(1)).alias("contexts"))
+        """``place``, ``context``, ``n`` and ``contexts`` (how many share the place) of all matched places."""
+        places = reduce(DataFrame.unionByName, self.matched).distinct()
+        every = reduce(DataFrame.unionByName, self.levels.values()).join(places, "place", "left_semi")
+        every = self.work.keep(every.groupBy("place", "context").agg(F.sum("n").alias("n")), f"shared-{self.added}")
+        return every.join(every.groupBy("place").agg(F.count("*").alias("contexts")), "place")
 
 
 def entries_of(texts: DataFrame, window: int, batches: int) -> DataFrame:

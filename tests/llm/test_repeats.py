@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 
 from lakeshore.llm import repeats
-from lakeshore.llm.repeats import remove_repeats
+from lakeshore.llm.repeats import ArrayFamily, remove_repeats
+from lakeshore.llm.tables import WorkTables
 from tests.llm.conftest import by_id
 
 
@@ -52,6 +53,27 @@ def test_common_places_are_compared_in_parts(documents, corpus, monkeypatch):
     assert found(remove_repeats(documents(corpus).coalesce(1), window=50, batches=3)) == expected(corpus.items(), 50)
 
 
+def test_a_new_batch_is_scanned_against_the_arrays_there_are(spark):
+    rng = random.Random(5)
+    family, seen = ArrayFamily(WorkTables(spark, "test-arrays")), Counter()
+    for batch in range(7):
+        rows = [(rng.randrange(150), rng.randrange(3)) for _ in range(40)]
+        found = {r.place for r in family.add(spark.createDataFrame(rows, "place long, context long")).collect()}
+        own = Counter(place for place, _ in rows)
+        assert found == {p for p in own if own[p] > 1 or any(q == p for q, _ in seen)}
+        seen.update(rows)
+        assert sorted(family.levels) == [k for k in range(3) if (batch + 1) >> k & 1]
+        places = Counter(place for place, _ in seen)
+        total = Counter(place for place, _ in seen.elements())
+        want = {(p, c, n, places[p]) for (p, c), n in seen.items() if total[p] > 1}
+        assert {tuple(r) for r in family.repeated().select("place", "context", "n", "contexts").collect()} == want
+
+
+def test_extra_columns_may_clash(spark):
+    docs = spark.createDataFrame([(1, "a" * 60, 5, "x"), (2, "b" * 50, 6, None)], "doc_id long, text string, row int, start string").repartition(1)
+    assert {i: r["n_removed"] for i, r in by_id(remove_repeats(docs, window=50)).items()} == {1: 60, 2: 0}
+
+
 def test_production_window(documents):
     rng = random.Random(1)
     text = "".join(rng.choice("abcdefgh ") for _ in range(3000))
