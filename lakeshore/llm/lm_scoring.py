@@ -39,7 +39,7 @@ RATES = (0.02, 0.01, 0.004)
 # Texts that a task reads side by side when it learns, and tokens that it learns from or scores at once.
 STREAMS = 256
 TASK_TOKENS = 1 << 20
-SCORED_TOKENS = 4 << 20
+SCORED_TOKENS = 8 << 20
 
 
 def split_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -175,17 +175,23 @@ def network_scores(encoded: DataFrame, shape: tuple[int, ...], flat: np.ndarray,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, taken = shared.value
         net = Network(Shape(*shape), flat)
+        held: list[pa.RecordBatch] = []
+
+        def close() -> pa.RecordBatch:
+            part = pa.concat_batches(held)
+            held.clear()
+            symbols, bounds = binary_symbols(part.column("symbols"))
+            owner = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+            score = net.score(symbols, bounds) / np.log(10) - np.bincount(owner, taken[symbols], minlength=part.num_rows)
+            return pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(score)], [*kept, "network"])
+
+        # Long texts leave others waiting, so many are scored side by side.
         for part in batches:
-            at = 0
-            while at < part.num_rows:
-                _, bounds = binary_symbols(part.column("symbols").slice(at))
-                size = max(1, int(np.searchsorted(bounds, SCORED_TOKENS, "right")) - 1)
-                some = part.slice(at, size)
-                symbols, bounds = binary_symbols(some.column("symbols"))
-                owner = np.repeat(np.arange(size), np.diff(bounds)[:size])
-                score = net.score(symbols, bounds) / np.log(10) - np.bincount(owner, taken[symbols], minlength=size)
-                yield pa.RecordBatch.from_arrays([*(some.column(c) for c in kept), pa.array(score)], [*kept, "network"])
-                at += size
+            held += [part] * (part.num_rows > 0)
+            if sum(b.column("symbols").nbytes for b in held) >= 2 * SCORED_TOKENS:
+                yield close()
+        if held:
+            yield close()
 
     schema = StructType([f for f in encoded.schema if f.name != "symbols"]).add("network", "double")
     return encoded.mapInArrow(run, schema)

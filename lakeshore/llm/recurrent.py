@@ -16,12 +16,19 @@ END = 0
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Probabilities of each row, written over ``x``."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
+def log_of(probabilities: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(probabilities, 1e-37))
 
 
 @dataclass
@@ -93,18 +100,13 @@ class Network:
         shape, parts = self.shape, self.parts
         shared = targets < shape.shared
         classes = np.where(shared, targets // shape.width, targets - shape.shared + shape.shared_classes)
-        logits = states @ parts["class_weights"]
-        logits += parts["class_bias"]
-        chosen = logits[np.arange(len(targets)), classes]
-        top = logits.max(axis=1)
-        logits -= top[:, None]
-        out = chosen - top - np.log(np.exp(logits, out=logits).sum(axis=1))
+        out = log_of(softmax(states @ parts["class_weights"] + parts["class_bias"])[np.arange(len(targets)), classes])
         order = np.argsort(classes.astype(np.uint16), kind="stable")
         edges = np.searchsorted(classes[order], np.arange(shape.shared_classes + 1))
         for k in np.flatnonzero(np.diff(edges)):
             rows = order[edges[k]:edges[k + 1]]
-            words = states[rows] @ parts["word_weights"][k].T + parts["word_bias"][k]
-            out[rows] += log_softmax(words)[np.arange(len(rows)), targets[rows] % shape.width]
+            words = softmax(states[rows] @ parts["word_weights"][k].T + parts["word_bias"][k])
+            out[rows] += log_of(words[np.arange(len(rows)), targets[rows] % shape.width])
         return out
 
     def gradient(self, state: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -122,9 +124,8 @@ class Network:
         n = len(flat)
         shared = np.flatnonzero(flat < shape.shared)
         classes = np.where(flat < shape.shared, flat // shape.width, flat - shape.shared + shape.shared_classes)
-        logs = log_softmax(every @ parts["class_weights"] + parts["class_bias"])
-        loss = -logs[np.arange(n), classes].sum()
-        error = np.exp(logs)
+        error = softmax(every @ parts["class_weights"] + parts["class_bias"])
+        loss = -log_of(error[np.arange(n), classes]).sum()
         error[np.arange(n), classes] -= 1
         error /= n
         grad.parts["class_weights"][...] = every.T @ error
@@ -136,9 +137,8 @@ class Network:
         for k in np.flatnonzero(np.diff(edges)):
             rows = shared[edges[k]:edges[k + 1]]
             own, place = every[rows], (np.arange(len(rows)), flat[rows] % shape.width)
-            logs = log_softmax(own @ parts["word_weights"][k].T + parts["word_bias"][k])
-            loss -= logs[place].sum()
-            error = np.exp(logs)
+            error = softmax(own @ parts["word_weights"][k].T + parts["word_bias"][k])
+            loss -= log_of(error[place]).sum()
             error[place] -= 1
             error /= n
             grad.parts["word_bias"][k] = error.sum(axis=0)
@@ -182,7 +182,7 @@ class Network:
             self.flat -= rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-6)
         return float(np.mean(losses))
 
-    def score(self, symbols: np.ndarray, bounds: np.ndarray, window: int = 1 << 15) -> np.ndarray:
+    def score(self, symbols: np.ndarray, bounds: np.ndarray, window: int = 1 << 13) -> np.ndarray:
         """Natural log probability of each text ``symbols[bounds[i]:bounds[i + 1]]``, whole.
 
         The longest texts come first, so those still running are always the first rows.
