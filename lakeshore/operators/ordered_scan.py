@@ -1,107 +1,63 @@
-"""Ordered window scans that stay parallel for global and skewed orders.
+"""Ordered windows that stay parallel for global and skewed orders.
 
 ``Window.orderBy(...)`` without ``partitionBy`` moves every row into one task,
 and ``Window.partitionBy(k)`` puts all rows of a hot key (a third of the table,
-say) into one task. :func:`ordered_scan` computes the same row-by-row window
-values with a segmented scan instead:
-
-1. range-partition and sort the rows by (segment keys, order keys), so a hot
-   segment spreads over many partitions, and checkpoint the result so that the
-   partition layout is fixed for the passes below;
-2. summarise each partition in one row (first and last segment, row count and
-   sums of its last segment, first and last value) and fold those summaries in
-   partition order into a carry-in per partition; the summary holds one row per
-   partition, so its size is bounded by the partition count, not by the data;
-3. scan each partition batch by batch with pandas in its task, starting from its
-   carry-in: row numbers, running sums and counts, previous and next values.
-
-There is no per-key shuffle and no single-task step; results equal the built-in
-window functions over the same total order.
+say) into one task. :func:`ordered_scan` gives the same values from Spark's own
+window functions over smaller pieces:
+
+1. the rows are dealt to ranges by (segment keys, order keys), so a hot segment
+   spreads over many ranges, and the windows run within each range and segment;
+2. a segment that several ranges share has one summary row in each: rows, sums,
+   first and last value. Only such segments are kept, so there are at most two
+   summary rows for each range, whatever the size of the table;
+3. what comes before and after each range is added from these summaries.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshore.session import checkpoint_root
 
-_PID = "__scan_partition"
-
-# By default pandas holds an integer column with nulls as floats, which rounds large ids.
-_EXACT = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype(), pa.int16(): pd.Int16Dtype(), pa.int8(): pd.Int8Dtype()}
-
-
-def _with_pandas(
-    scan: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema_of: Callable[[pa.Schema], pa.Schema]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``scan`` over pandas frames as a function over Arrow batches, integers kept exact.
-
-    ``schema_of`` gives the output's schema from the input's."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema: list[pa.Schema] = []
-
-        def frames() -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                schema[:] = [schema_of(batch.schema)]
-                yield batch.to_pandas(types_mapper=_EXACT.get)
+_RANGE, _ROW, _PREVIOUS, _NEXT = "__range", "__row", "__previous", "__next"
 
-        for frame in scan(frames()):
-            yield pa.RecordBatch.from_pandas(frame, schema=schema[0], preserve_index=False)
 
-    return run
-
-
-def _py(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        v = v.item()
-    return v
-
-
-def _key(row_values) -> str:
-    return json.dumps([_py(v) for v in row_values], default=str)
-
-
-def _same_as_previous(frame: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
-    """For each row, whether its segment keys equal the previous row's (nulls equal)."""
-    same = np.ones(len(frame), dtype=bool)
-    for c in cols:
-        s = frame[c].astype(object).where(frame[c].notna(), None)
-        prev = s.shift(1)
-        eq = (s == prev) | (s.isna() & prev.isna())
-        same &= eq.to_numpy(dtype=bool)
-    if len(frame):
-        same[0] = False
-    return same
+def _windows_by_range(df: DataFrame, order_by: list[Column], partition_by: list[str], lag_of: str | None, sums: list[str], ranges: int) -> DataFrame:
+    """``df`` with its range and the window values within it. Checkpointed, as ranges are drawn anew each time."""
+    checkpoint_root(df.sparkSession)
+    dealt = df.repartitionByRange(ranges, *[F.col(c).asc_nulls_first() for c in partition_by], *order_by)
+    order = Window.partitionBy(_RANGE, *partition_by).orderBy(*order_by)
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = {_ROW: F.row_number().over(order).cast("long")}
+    if lag_of:
+        values |= {_PREVIOUS: F.lag(lag_of).over(order), _NEXT: F.lead(lag_of).over(order)}
+    for c in sums:
+        values |= {f"__sum_{c}": F.coalesce(F.sum(F.col(c).cast("double")).over(so_far), F.lit(0.0)), f"__count_{c}": F.count(c).over(so_far)}
+    return dealt.withColumn(_RANGE, F.spark_partition_id()).select("*", *[v.alias(k) for k, v in values.items()]).checkpoint()
 
 
-def _sorted_checkpoint(df: DataFrame, partition_by, order_by, num_partitions) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The partition index is stored with the rows: a task's own partition id is not
-    # the checkpoint's partition index once the result is part of a union.
-    return (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+def _around_ranges(local: DataFrame, partition_by: list[str], lag_of: str | None, sums: list[str]) -> DataFrame:
+    """For each range of a segment that has several: what comes before it, and the next value after it."""
+    totals = [F.max(_ROW).alias("rows")]
+    if lag_of:
+        totals += [F.min_by(lag_of, _ROW).alias("first"), F.max_by(lag_of, _ROW).alias("last")]
+    for c in sums:
+        totals += [F.max_by(f"__{kind}_{c}", _ROW).alias(f"{kind}_{c}") for kind in ("sum", "count")]
+    # A segment has one row for each of its ranges here.
+    segment = Window.partitionBy(F.lit(0), *partition_by)
+    order = segment.orderBy(_RANGE)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    found = [F.col("rows").alias("own_rows"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before")]
+    if lag_of:
+        found += [F.lag("last").over(order).alias("value_before"), F.lead("first").over(order).alias("value_after")]
+    for c in sums:
+        found += [F.coalesce(F.sum(f"{kind}_{c}").over(before), F.lit(0)).alias(f"{kind}_{c}_before") for kind in ("sum", "count")]
+    keys = [F.col(c).alias(f"__in_{c}") for c in partition_by]
+    parts = local.groupBy(_RANGE, *partition_by).agg(*totals).select(F.col(_RANGE).alias("of_range"), *keys, *found, F.count("*").over(segment).alias("ranges"))
+    return parts.where("ranges > 1")
 
 
 def ordered_scan(
@@ -120,229 +76,36 @@ def ordered_scan(
     """Add window values over ``order_by`` within ``partition_by`` segments.
 
     * ``row_number``: name of a 1-based row number column (``bigint``);
-    * ``lag_of``: column whose previous and next values become ``prev_name`` and
-      ``next_name`` (null at segment ends);
+    * ``lag_of``: column of any type whose previous and next values become
+      ``prev_name`` and ``next_name`` (null at segment ends);
     * ``running_sums``: columns whose cumulative sum (``double``, nulls skipped)
       and non-null count (``bigint``) become ``<prefix><col>`` and
       ``<prefix><col>_count`` over the rows frame up to the current row.
 
     ``order_by`` must make the order total up to rows that are interchangeable.
+    Nulls in ``partition_by`` are one segment.
     """
-    partition_by = list(partition_by)
-    running_sums = list(running_sums)
-    spark = df.sparkSession
-    data = _sorted_checkpoint(df, partition_by, order_by, num_partitions)
-
-    # ---- pass 1: one summary row per non-empty partition
-    summary_schema = T.StructType(
-        [
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("first_seg", T.StringType()),
-            T.StructField("last_seg", T.StringType()),
-            T.StructField("first_value", T.StringType()),
-            T.StructField("last_value", T.StringType()),
-            T.StructField("last_seg_rows", T.LongType()),
-            T.StructField("last_seg_sums", T.StringType()),
-        ]
-    )
-    summary_fields = pa.schema(
-        [(f.name, {"int": pa.int32(), "bigint": pa.int64()}.get(f.dataType.simpleString(), pa.string())) for f in summary_schema]
-    )
-    value_col = lag_of
-
-    def summarise(batches):
-        pid = None
-        n = 0
-        first_seg = first_value = None
-        last_seg = None
-        last_value = None
-        seg_rows = 0
-        seg_sums = [0.0] * len(running_sums)
-        seg_counts = [0] * len(running_sums)
-        for b in batches:
-            if len(b) == 0:
-                continue
-            same = _same_as_previous(b, partition_by)
-            if n == 0:
-                pid = int(b[_PID].iloc[0])
-                first_seg = _key(b.iloc[0][partition_by].tolist()) if partition_by else "[]"
-                first_value = json.dumps(_py(b.iloc[0][value_col]), default=str) if value_col else None
-            else:
-                head_key = _key(b.iloc[0][partition_by].tolist()) if partition_by else "[]"
-                same[0] = head_key == last_seg
-            starts = np.flatnonzero(~same)
-            tail_from = starts[-1] if len(starts) else 0
-            if len(starts):
-                seg_rows = 0
-                seg_sums = [0.0] * len(running_sums)
-                seg_counts = [0] * len(running_sums)
-            tail = b.iloc[tail_from:]
-            seg_rows += len(tail)
-            for i, c in enumerate(running_sums):
-                vals = pd.to_numeric(tail[c], errors="coerce").astype("float64")
-                seg_sums[i] += float(vals.sum(skipna=True))
-                seg_counts[i] += int(vals.count())
-            last_seg = _key(b.iloc[-1][partition_by].tolist()) if partition_by else "[]"
-            last_value = json.dumps(_py(b.iloc[-1][value_col]), default=str) if value_col else None
-            n += len(b)
-        if n:
-            yield pd.DataFrame(
-                {
-                    "pid": [pid],
-                    "n": [n],
-                    "first_seg": [first_seg],
-                    "last_seg": [last_seg],
-                    "first_value": [first_value],
-                    "last_value": [last_value],
-                    "last_seg_rows": [seg_rows],
-                    "last_seg_sums": [json.dumps([seg_sums, seg_counts])],
-                }
-            )
-
-    # The summary has at most one row per partition: its size is bounded by the
-    # partition count, so folding it on the driver is safe at any data volume.
-    summary = sorted(
-        (r.asDict() for r in data.mapInArrow(_with_pandas(summarise, lambda _: summary_fields), summary_schema).collect()),
-        key=lambda r: r["pid"],
-    )
-
-    carries: dict[int, dict] = {}
-    state_seg = None
-    state_rows = 0
-    state_sums = [0.0] * len(running_sums)
-    state_counts = [0] * len(running_sums)
-    state_last_value = None
-    for i, s in enumerate(summary):
-        continuing = state_seg is not None and s["first_seg"] == state_seg
-        nxt = summary[i + 1] if i + 1 < len(summary) else None
-        carries[s["pid"]] = {
-            "seg": json.loads(state_seg) if continuing else None,
-            "rows": state_rows if continuing else 0,
-            "sums": list(state_sums) if continuing else [0.0] * len(running_sums),
-            "counts": list(state_counts) if continuing else [0] * len(running_sums),
-            "prev": json.loads(state_last_value) if (continuing and state_last_value is not None) else None,
-            "next_seg": json.loads(nxt["first_seg"]) if nxt else None,
-            "next": json.loads(nxt["first_value"]) if (nxt and nxt["first_value"] is not None) else None,
-            "has_next": nxt is not None,
-        }
-        sums, counts = json.loads(s["last_seg_sums"])
-        single = s["first_seg"] == s["last_seg"] and s["last_seg_rows"] == s["n"]
-        if single and continuing:
-            state_rows += s["n"]
-            state_sums = [a + b for a, b in zip(state_sums, sums)]
-            state_counts = [a + b for a, b in zip(state_counts, counts)]
-        else:
-            state_rows = s["last_seg_rows"]
-            state_sums = list(sums)
-            state_counts = list(counts)
-        state_seg = s["last_seg"]
-        state_last_value = s["last_value"]
-
-    # ---- pass 2: scan each partition from its carry-in
-    out_fields = list(df.schema.fields)
+    partition_by, sums = list(partition_by), list(running_sums)
+    ranges = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    local = _windows_by_range(df, list(order_by), partition_by, lag_of, sums, ranges)
+    around = _around_ranges(local, partition_by, lag_of, sums)
+    same = F.col(_RANGE) == F.col("of_range")
+    for c in partition_by:
+        same &= F.col(c).eqNullSafe(F.col(f"__in_{c}"))
+    # At most two rows for each range.
+    joined = local.join(F.broadcast(around), same, "left")
+
+    found = []
     if row_number:
-        out_fields.append(T.StructField(row_number, T.LongType()))
+        found.append((F.col(_ROW) + F.coalesce("rows_before", F.lit(0))).alias(row_number))
     if lag_of:
-        vtype = df.schema[lag_of].dataType
-        out_fields += [T.StructField(prev_name, vtype), T.StructField(next_name, vtype)]
-    for c in running_sums:
-        out_fields += [
-            T.StructField(f"{running_prefix}{c}", T.DoubleType()),
-            T.StructField(f"{running_prefix}{c}_count", T.LongType()),
-        ]
-    out_schema = T.StructType(out_fields)
-
-    def scan(batches):
-        carry = None
-        held = None
-        held_seg = None
-        for b in batches:
-            if len(b) == 0:
-                continue
-            if carry is None:
-                carry = carries[int(b[_PID].iloc[0])]
-                seg = carry["seg"]
-                rows = carry["rows"]
-                sums = list(carry["sums"])
-                counts = list(carry["counts"])
-                prev = carry["prev"]
-            b = b.drop(columns=[_PID]).reset_index(drop=True)
-            same = _same_as_previous(b, partition_by)
-            head = b.iloc[0][partition_by].tolist() if partition_by else []
-            head_key = _key(head)
-            same[0] = seg is not None and head_key == _key(seg)
-            seg_id = np.cumsum(~same)
-            out = b.copy()
-            continuing_first = bool(same[0])
-            base_rows = np.where(seg_id == seg_id[0], rows if continuing_first else 0, 0)
-            if row_number:
-                out[row_number] = base_rows + b.groupby(seg_id).cumcount().to_numpy() + 1
-            for i, c in enumerate(running_sums):
-                vals = pd.to_numeric(b[c], errors="coerce").astype("float64")
-                csum = vals.fillna(0.0).groupby(seg_id).cumsum().to_numpy()
-                ccnt = vals.notna().astype("int64").groupby(seg_id).cumsum().to_numpy()
-                first_mask = seg_id == seg_id[0]
-                if continuing_first:
-                    csum = csum + np.where(first_mask, sums[i], 0.0)
-                    ccnt = ccnt + np.where(first_mask, counts[i], 0)
-                out[f"{running_prefix}{c}"] = csum
-                out[f"{running_prefix}{c}_count"] = ccnt
-            if lag_of:
-                v = b[lag_of].astype(object)
-                pv = v.shift(1)
-                pv[~same] = None
-                if continuing_first:
-                    pv.iloc[0] = prev
-                nv = v.shift(-1)
-                nxt_same = np.append(same[1:], False)
-                nv[~nxt_same] = None
-                out[prev_name] = pv
-                out[next_name] = nv
-            # carry state forward to the next batch
-            last_seg_rows_mask = seg_id == seg_id[-1]
-            tail_rows = int(last_seg_rows_mask.sum())
-            if seg_id[-1] == seg_id[0] and continuing_first:
-                rows = rows + tail_rows
-            else:
-                rows = tail_rows
-            for i, c in enumerate(running_sums):
-                sums[i] = float(out[f"{running_prefix}{c}"].iloc[-1])
-                counts[i] = int(out[f"{running_prefix}{c}_count"].iloc[-1])
-            if lag_of:
-                prev = _py(b[lag_of].iloc[-1])
-            last = b.iloc[-1][partition_by].tolist() if partition_by else []
-            # the held row from the previous batch learns its next value now
-            if held is not None:
-                if lag_of:
-                    held.loc[held.index[0], next_name] = (
-                        _py(b[lag_of].iloc[0]) if _key(held_seg) == head_key else None
-                    )
-                yield held
-            held = out.iloc[[-1]].copy()
-            held_seg = last
-            if len(out) > 1:
-                yield out.iloc[:-1]
-            seg = last
-        if held is not None:
-            if lag_of:
-                nxt = None
-                if carry["has_next"] and carry["next_seg"] is not None and _key(carry["next_seg"]) == _key(held_seg):
-                    nxt = carry["next"]
-                held.loc[held.index[0], next_name] = nxt
-            yield held
-
-    def out_fields_of(given: pa.Schema) -> pa.Schema:
-        fields = [f for f in given if f.name != _PID]
-        if row_number:
-            fields.append(pa.field(row_number, pa.int64()))
-        if lag_of:
-            fields += [pa.field(name, given.field(lag_of).type) for name in (prev_name, next_name)]
-        for c in running_sums:
-            fields += [pa.field(f"{running_prefix}{c}", pa.float64()), pa.field(f"{running_prefix}{c}_count", pa.int64())]
-        return pa.schema(fields)
-
-    return data.mapInArrow(_with_pandas(scan, out_fields_of), out_schema)
+        # Rows of segments within one range have no summary, and keep their own values.
+        found.append(F.when((F.col(_ROW) == 1) & F.col("own_rows").isNotNull(), F.col("value_before")).otherwise(F.col(_PREVIOUS)).alias(prev_name))
+        found.append(F.when(F.col(_ROW) == F.col("own_rows"), F.col("value_after")).otherwise(F.col(_NEXT)).alias(next_name))
+    for c in sums:
+        found.append((F.col(f"__sum_{c}") + F.coalesce(f"sum_{c}_before", F.lit(0.0))).alias(f"{running_prefix}{c}"))
+        found.append((F.col(f"__count_{c}") + F.coalesce(f"count_{c}_before", F.lit(0))).alias(f"{running_prefix}{c}_count"))
+    return joined.select(*[local[c] for c in df.columns], *found)
 
 
 def quartile_of(rn: Column, total: Column, tiles: int = 4) -> Column:

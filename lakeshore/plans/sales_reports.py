@@ -253,18 +253,17 @@ def rank_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_rank_productline(spark: SparkSession, data_dir: str, keep: str = "Model Trains") -> DataFrame:
-    """Dense rank by sales within each product line, then keep one line.
+    """Dense rank by sales within one product line.
 
-    The rank is the row number over distinct amounts of the line; the filter on
-    the product line is applied after ranking and Catalyst pushes it into the
-    scan, which is safe because ranks never cross product lines."""
-    sales = read_table(spark, data_dir, "sales_orders")
+    The rank is the row number over distinct amounts. Ranks never cross product
+    lines, so the others are left out by the scan."""
+    sales = read_table(spark, data_dir, "sales_orders").where(F.col("productline") == keep)
     distinct_values = _value_counts(sales)
     ranked = ordered_scan(
         distinct_values, [F.col("sales").desc_nulls_last()], ["productline"], row_number="dr"
     ).select("productline", "sales", F.col("dr").cast("int").alias("sales_dense_rank"))
     joined = sales.join(
         ranked, (sales.productline == ranked.productline) & sales.sales.eqNullSafe(ranked.sales)
-    ).where(sales.productline == keep)
+    )
     return joined.select(sales.productline, "ordernumber", "orderlinenumber", sales.sales, "sales_dense_rank")
 

@@ -100,3 +100,26 @@ def test_large_integers_with_nulls_stay_exact(spark):
         assert (row.id, row.seg, row.rn) == (value, seg, k % 50 + 1)
         assert row.prev_value == (rows[k - 1][1] if k % 50 else None)
         assert row.next_value == (rows[k + 1][1] if k % 50 < 49 else None)
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp", "decimal(20,3)", "string", "boolean", "array<int>"])
+def test_previous_and_next_values_of_any_type(spark, kind):
+    value = {"date": "date_add(date'2021-01-01', k)", "timestamp": "timestamp_seconds(k * 0.25)", "array<int>": "array(k)", "boolean": "k % 3 = 0"}.get(kind, f"cast(k * 1.5 AS {kind})")
+    df = spark.range(60).selectExpr("cast(id AS int) AS k", "cast(nullif(id div 25, 1) AS int) AS seg").selectExpr("k", "seg", f"nullif({value}, NULL) AS v", "k % 7 = 0 AS gone")
+    df = df.withColumn("v", F.when(~F.col("gone"), F.col("v"))).drop("gone")
+    assert df.schema["v"].dataType.simpleString() == kind
+    got = ordered_scan(df, [F.col("k").desc()], ["seg"], lag_of="v", num_partitions=6)
+    w = Window.partitionBy("seg").orderBy(F.col("k").desc())
+    want = df.select("*", F.lag("v").over(w).alias("prev_value"), F.lead("v").over(w).alias("next_value"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_no_task_reads_a_whole_segment(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    df = spark.range(1000).selectExpr("id", "0 AS seg").repartition(4)
+    got = ordered_scan(df, [F.col("id")], ["seg"], row_number="rn", running_sums=["id"], num_partitions=8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    spark.conf.set(setting, "true")
+    assert max(sizes) < 700
+    assert got.where("rn <> id + 1 OR cum_id <> id * (id + 1) / 2 OR cum_id_count <> rn").count() == 0
