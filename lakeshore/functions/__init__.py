@@ -8,6 +8,7 @@ from lakeshore.functions.parse import (
     parse_amount,
     parse_id,
     parse_sales_time,
+    utc_date,
 )
 from lakeshore.functions.names import sanitize_name
 
@@ -19,4 +20,5 @@ __all__ = [
     "parse_id",
     "parse_sales_time",
     "sanitize_name",
+    "utc_date",
 ]

@@ -38,6 +38,11 @@ def date_prefix(c) -> Column:
     return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
 
 
+def utc_date(c) -> Column:
+    """The UTC day of a time, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))
+
+
 def parse_amount(c, precision: int = 12, scale: int = 2) -> Column:
     """Money text such as ``1,234.50`` to a decimal; null when empty or not a number."""
     return F.regexp_replace(_col(c), ",", "").try_cast(f"decimal({precision},{scale})")

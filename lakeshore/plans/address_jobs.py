@@ -26,7 +26,7 @@ ADDRESS_COLUMNS = ["id", "name", "address", "effective_date"]
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _batch(spark: SparkSession, data_dir: str, batch_no: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.functions import utc_date
 from lakeshore.operators.sinks import table_profile
 from lakeshore.plans.landing_reports import parse_product_lines
 from lakeshore.session import new_work_dir
@@ -19,11 +20,11 @@ def product_categories(lines: DataFrame) -> DataFrame:
 
 
 def monthly_category_revenue(docs: DataFrame, product_lines: DataFrame) -> DataFrame:
-    """Orders, items and revenue per category and month of the order's first arrival.
+    """Orders, items and revenue per category and UTC month of the order's first arrival.
 
     Equal items of an order are one item, so documents delivered again don't count twice.
     Items of unknown products, or of products without a category, form the null category."""
-    months = docs.groupBy("order_id").agg(F.trunc(F.min("received_at"), "month").alias("month"))
+    months = docs.groupBy("order_id").agg(F.trunc(utc_date(F.min("received_at")), "month").alias("month"))
     items = docs.select("order_id", F.inline("line_items")).distinct()
     categories = product_categories(product_lines)
     placed = items.join(months, "order_id").join(categories, items["order_item_product_id"] == categories["product_id"], "left")

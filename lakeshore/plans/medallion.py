@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.functions import ALLOWED_STATUSES, date_prefix, parse_amount, parse_id
+from lakeshore.functions import ALLOWED_STATUSES, date_prefix, parse_amount, parse_id, utc_date
 from lakeshore.operators.ordered_scan import ordered_scan
 from lakeshore.operators.snapshots import SnapshotTable
 from lakeshore.operators.upserts import UpsertTable
@@ -84,7 +84,7 @@ def assign_daily_runs(files: DataFrame, first_run: int = 1) -> DataFrame:
     a landing time form the last run.
 
     The distinct days form a small table (one row per day), numbered in one task."""
-    day = F.to_date(F.col("landed_at"))
+    day = utc_date("landed_at")
     days = files.select(day.alias("run_day")).distinct()
     numbered = days.select(
         F.col("run_day").alias("day"), (F.dense_rank().over(Window.orderBy(F.asc_nulls_last("run_day"))) + (first_run - 1)).cast("int").alias("run")
@@ -129,7 +129,7 @@ class OrdersLakehouse:
     def _write_bronze(self, k: int) -> None:
         manifest = self.spark.read.parquet(f"{self.manifests}/load={k}")
         lines = self.read_lines(manifest)
-        load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        load_time = dt.datetime.now(dt.timezone.utc)
         bronze = lines.select(
             parse_id("order_id").alias("order_id"),
             F.col("order_date"),
@@ -211,9 +211,11 @@ class OrdersLakehouse:
         )
         accepted = checked.where(F.col("reason").isNull())
 
+        # Files without a landing time come last, as they do in daily runs.
+        place = [F.col("file_landed_at").isNull().alias("unlisted"), "file_landed_at", "filename", "line_no"]
         per_run = accepted.groupBy("order_id", "run").agg(
-            F.min(F.struct("file_landed_at", "filename", "line_no", "order_date")).alias("first"),
-            F.max(F.struct("file_landed_at", "filename", "line_no", "customer_id", "order_status")).alias("last"),
+            F.min(F.struct(*place, "order_date")).alias("first"),
+            F.max(F.struct(*place, "customer_id", "order_status")).alias("last"),
             F.max("loaded_at").alias("run_time"),
         )
         events = per_run.select(
@@ -413,10 +415,8 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     the run and the first rule that each line fails. Files missing from the storage listing
     form a run without a day."""
     feed = read_table(spark, data_dir, "order_feed")
-    house, files = _lakehouse(spark, data_dir, "silver_rejects")
-    house.run(assign_daily_runs(files))
-    rejected = house.rejected().select(
-        F.to_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no", "reason"
+    rejected = _daily(spark, data_dir, "silver_rejects").rejected().select(
+        utc_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no", "reason"
     ).distinct()
     return feed.join(rejected, ["source_file", "line_no"]).select("run_date", "source_file", "line_no", *RAW_COLUMNS, "reason")
 
@@ -446,11 +446,11 @@ def gold_sorted_read(spark: SparkSession, data_dir: str) -> DataFrame:
 _ACCEPTED_LINES_SQL = """
 WITH files AS (SELECT file_path, min(landed_at) AS landed_at FROM landed_files GROUP BY 1),
 lines AS (
-  SELECT f.source_file, f.line_no, l.landed_at,
+  SELECT f.source_file, f.line_no, coalesce(l.landed_at, CAST('infinity' AS TIMESTAMPTZ)) AS landed_at,
          TRY_CAST(trim(f.order_id) AS BIGINT) AS order_id,
          TRY_CAST(trim(f.order_customer_id) AS BIGINT) AS customer_id,
          f.order_status, f.order_date
-  FROM order_feed f JOIN files l ON f.source_file = l.file_path),
+  FROM order_feed f LEFT JOIN files l ON f.source_file = l.file_path),
 acc AS (
   SELECT * FROM lines WHERE order_id > 0 AND customer_id > 0
     AND order_status IN ('PAYMENT_REVIEW','PROCESSING','CLOSED','SUSPECTED_FRAUD','PENDING','CANCELLED',

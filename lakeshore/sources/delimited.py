@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.session import avoid_union_partition_zip
+from lakeshore.sources.fs import first_line
 
 # Parsing options: RFC 4180 quoting, text kept as it is (no trimming), empty
 # unquoted fields read as null.
@@ -71,26 +73,28 @@ def group_by_header(
 ) -> list[HeaderGroup]:
     """Files grouped by their header line; empty files belong to no group.
 
-    Only paths and headers come to the driver, which already lists the paths to plan
-    any read of them. Raises ``FileNotFoundError`` if there is no file at all."""
-    reader = spark.read
+    Headers are taken from the start of each file in the tasks, and files are grouped by
+    them there. The driver gets each distinct header once, and the paths that it needs to
+    plan any read of the files. Raises ``FileNotFoundError`` if there is no file at all."""
+    reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    lines = reader.text([paths] if isinstance(paths, str) else list(paths))
-    if not lines.inputFiles():
+    # The column with the contents isn't selected, so Spark only lists the files.
+    files = reader.load([paths] if isinstance(paths, str) else list(paths)).select("path", "length")
+    if not files.inputFiles():
         raise FileNotFoundError(f"no files matching {glob or '*'} under {paths}")
-    first = (
-        lines.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("place"))
-        .where("block = 0")
-        .groupBy("path").agg(F.min_by("value", "place").alias("header"))
-    )
-    found: dict[str, list[str]] = {}
-    for row in first.select(decoded_path(F.col("path")).alias("path"), "header").orderBy("path").collect():
-        found.setdefault(row["header"].removeprefix("\ufeff"), []).append(row["path"])
-    return [HeaderGroup(next(csv.reader([header], delimiter=sep), []), files) for header, files in found.items()]
+
+    def read_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [first_line(p) for p in batch.column("path").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(found, pa.string())], ["path", "header"])
+
+    # Dealt by number of files: their sizes don't matter here.
+    starts = files.where("length > 0").repartition(spark.sparkContext.defaultParallelism).mapInArrow(read_starts, "path string, header string")
+    groups = starts.where("header IS NOT NULL").groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy(F.element_at("paths", 1)).collect()
+    return [HeaderGroup(next(csv.reader([g["header"]], delimiter=sep), []), g["paths"]) for g in groups]
 
 
 def read_groups(spark: SparkSession, groups: Sequence[HeaderGroup], columns: Sequence[str], sep: str = ",",

@@ -88,6 +88,18 @@ def write_file(path: str, data: bytes) -> None:
     storage.move(unfinished, name)
 
 
+def first_line(path: str, piece: int = 4096) -> str | None:
+    """A text file's first line, read from a task; null if the file is empty.
+
+    Only the start of the file is read. Names that end in ``.gz`` and the like are unpacked."""
+    storage, name = pafs.FileSystem.from_uri(local_path(path))
+    line = b""
+    with storage.open_input_stream(name) as stream:
+        while b"\n" not in line and (more := stream.read(piece)):
+            line += more
+    return line.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8-sig", "replace") if line else None
+
+
 def file_exists(path: str) -> bool:
     """Whether there is a file at ``path``, asked from a task, on whatever storage it names."""
     storage, name = pafs.FileSystem.from_uri(local_path(path))

@@ -85,6 +85,31 @@ def typed(col: str, dtype: T.DataType) -> Column:
     return trimmed.try_cast(dtype)
 
 
+# Texts of whole and decimal numbers. A cast alone would take others, such as "+5", and round.
+_WHOLE, _DECIMAL = r"^-?\d+$", r"^-?\d+(\.\d{1,%d})?$"
+
+
+def fitting(col: str, dtype: T.DataType) -> Column:
+    """The trimmed text as ``dtype`` if it is written just like a value of that type, else null.
+
+    Times are read as UTC, ``yyyy-MM-dd HH:mm:ss.S``."""
+    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    if isinstance(dtype, T.StringType):
+        return F.col(col)
+    if isinstance(dtype, T.TimestampType):
+        return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss.S xx"))
+    if isinstance(dtype, T.IntegralType):
+        return F.when(text.rlike(_WHOLE), text.try_cast(dtype))
+    if isinstance(dtype, T.DecimalType):
+        return F.when(text.rlike(_DECIMAL % dtype.scale), text.try_cast(dtype))
+    return text.try_cast(dtype)
+
+
+def rescued_columns(schema: T.StructType, prefix: str) -> list[str]:
+    """Where the texts go that don't fit: one column for each column that isn't text itself."""
+    return [f"{prefix}{f.name}" for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+
+
 # ---------------------------------------------------------------- the stream
 
 
@@ -109,9 +134,13 @@ def ingest_batch(
     lineage: tuple[str, str] | None = ("file_name", "time_of_load"),
     schema_location: str | None = None,
     evolve: bool = False,
+    rescue: str | None = None,
 ) -> DataFrame:
     """Rows of the given files bound by header name and typed by ``schema``.
 
+    With ``rescue``, no value is lost to its column's type: a text that doesn't fit is null
+    there and kept as it is in a column of the same name with this prefix.
+
     With ``evolve``, columns found in headers but missing from ``schema`` are added
     to the stored schema as nullable text and :class:`NewColumnsFound` is raised."""
     groups = group_by_header(spark, paths, sep)
@@ -122,7 +151,11 @@ def ingest_batch(
             store_schema(spark, schema_location, widened)
             raise NewColumnsFound(f"new columns {new}; schema widened, restart the query")
     rows = read_groups(spark, groups, schema.names, sep, root)
-    cols = [typed(f.name, f.dataType).alias(f.name) for f in schema.fields]
+    cols = [(fitting if rescue else typed)(f.name, f.dataType).alias(f.name) for f in schema.fields]
+    for f in schema.fields if rescue else []:
+        if not isinstance(f.dataType, T.StringType):
+            misfit = (F.col(f.name) != "") & fitting(f.name, f.dataType).isNull()
+            cols.append(F.when(misfit, F.col(f.name)).alias(f"{rescue}{f.name}"))
     if lineage:
         cols += [F.col("file_path").alias(lineage[0]), F.current_timestamp().alias(lineage[1])]
     return rows.select(*cols)
@@ -142,6 +175,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     lineage: tuple[str, str] | None = ("file_name", "time_of_load"),
     glob: str | None = None,
+    rescue: str | None = None,
 ) -> StreamingQuery:
     """Start an ``availableNow`` ingest of new files under ``source`` into ``table``.
 
@@ -154,7 +188,7 @@ def start_ingest(
             return
         current = schema or load_schema(spark, schema_location)
         rows = ingest_batch(spark, paths, current, root, sep=sep, lineage=lineage,
-                            schema_location=schema_location, evolve=evolve)
+                            schema_location=schema_location, evolve=evolve, rescue=rescue)
         rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = (

@@ -1,5 +1,7 @@
 """Headed files with different headers, read back exactly."""
 
+import gzip
+
 import pytest
 
 from lakeshore.functions import count_fields
@@ -7,7 +9,7 @@ from lakeshore.operators.changes import ChangeTrackedTable
 from lakeshore.operators.sinks import compact, table_profile
 from lakeshore.plans.landed_files import drift_scan, inferred_scan
 from lakeshore.plans.landing_reports import parse_product_lines
-from lakeshore.sources.delimited import read_headed
+from lakeshore.sources.delimited import group_by_header, read_headed
 
 
 @pytest.fixture
@@ -86,3 +88,13 @@ def test_changes_of_a_stopped_write_are_completed(spark, tmp_path):
     table.write(spark.createDataFrame([(2, "c")], "id long, v string"))
     found = sorted((r["_commit_version"], r["_change_type"], r["id"], r["v"]) for r in table.changes().collect())
     assert found == [(1, "insert", 1, "a"), (2, "insert", 2, "c"), (2, "update_postimage", 1, "b"), (2, "update_preimage", 1, "a"), (3, "delete", 1, "b")]
+
+
+def test_headers_come_from_the_start_of_each_file(spark, folder, tmp_path):
+    long_header = ",".join(f"column number {i}" for i in range(2000))
+    root = folder({"a.csv": "﻿x,y\r\n1,2\r\n", "b.csv": "x,y", "c%20d.csv": "y,x\n", "long.csv": long_header + "\n" + "1," * 1999 + "2\n", "none.csv": ""})
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"x,y\n3,4\n"))
+    (tmp_path / "packed none.csv.gz").write_bytes(gzip.compress(b""))
+    groups = {tuple(g.columns): sorted(p.rsplit("/", 1)[1] for p in g.paths) for g in group_by_header(spark, root)}
+    assert groups == {("x", "y"): ["a.csv", "b.csv", "packed.csv.gz"], ("y", "x"): ["c%20d.csv"], tuple(long_header.split(",")): ["long.csv"]}
+    assert sorted((r.x, r.y) for r in read_headed(spark, [f"{root}/a.csv", f"{root}/packed.csv.gz"], ["x", "y"]).collect()) == [("1", "2"), ("3", "4")]

@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeshore.plans.medallion import OrdersLakehouse, assign_daily_runs, feed_line_reader
+from lakeshore.functions import utc_date
+from lakeshore.plans.medallion import OrdersLakehouse, assign_daily_runs, feed_line_reader, order_files
 from lakeshore.session import new_work_dir
 
 # made-up order lines for the test: two files on day 1, one on day 2 that
@@ -95,3 +96,29 @@ def test_restart_after_stop_between_bronze_and_gold(spark):
     reference.run(assign_daily_runs(files2))
     assert _gold(house) == _gold(reference)
     assert house.bronze().count() == 7
+
+
+def test_unlisted_files_come_last_in_one_run_and_in_daily_runs(spark):
+    # Made-up lines: the listing lacks the first file, which the second one's order is in as well.
+    lines = [("a.csv", 2, "1", "2021-01-01 00:00:00.0", "10", "PENDING", None), ("b.csv", 2, "1", "2021-01-02 00:00:00.0", "20", "CLOSED", None)]
+    feed = spark.createDataFrame(lines, "source_file string, line_no int, order_id string, order_date string, order_customer_id string, order_status string, order_amount string")
+    listing = spark.createDataFrame([("b.csv", dt.datetime(2021, 1, 3))], "file_path string, landed_at timestamp")
+    found = []
+    for daily in (False, True):
+        house = OrdersLakehouse(spark, new_work_dir(spark, "t_unlisted"), feed_line_reader(feed))
+        runs = assign_daily_runs(order_files(feed, listing))
+        for day in (1, 2) if daily else (2,):
+            house.run(runs.where(F.col("run") <= day) if daily else runs.withColumn("run", F.lit(1)))
+        found.append((_gold(house), str(house.silver_table().first().order_date)))
+    assert found == [([(10, "PENDING", 2021, 1)], "2021-01-02")] * 2
+
+
+def test_days_are_utc_in_any_session(spark):
+    files = spark.sql("SELECT 'a' AS file_path, timestamp_seconds(1609556400) AS landed_at UNION ALL SELECT 'b', timestamp_seconds(1609574400)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert {(r.file_path, r.run) for r in assign_daily_runs(files).collect()} == {("a", 1), ("b", 1)}
+        assert {str(r.day) for r in files.select(utc_date("landed_at").alias("day")).collect()} == {"2021-01-02"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
