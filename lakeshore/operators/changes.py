@@ -2,107 +2,134 @@
 
 Every write of a keyed table can be described by its change rows: the row plus
 ``_change_type`` (``insert``, ``delete``, ``update_preimage``,
-``update_postimage``), ``_commit_version`` and ``_commit_timestamp``. The change
-table is ordinary Parquet, appended per version and partitioned by version, so
-reading changes from a version on prunes older partitions.
+``update_postimage``), ``_commit_version`` and ``_commit_timestamp``.
 
-:func:`diff` derives one version's change rows from the table before and after
-the write with one full outer join on the key; unchanged rows emit nothing.
+A table is kept in buckets of its keys. A version joins the buckets it touches
+with what is written to them, once, and stores the result: the new rows, each
+with what the version did to it and, if it replaced a row, the old one. So the
+same files are the table and its change data. Other buckets stay as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.operators.snapshots import SnapshotTable
+from lakeshore.operators.merge import latest_per_key
 from lakeshore.sources import fs
 
 CHANGE_TYPE = "_change_type"
 VERSION = "_commit_version"
 TIMESTAMP = "_commit_timestamp"
 
-
-def diff(before: DataFrame, after: DataFrame, keys: Sequence[str], version: int, at: dt.datetime) -> DataFrame:
-    """Change rows turning ``before`` into ``after``; keys must be unique and non-null."""
-    keys = list(keys)
-    cols = after.columns
-    values = [c for c in cols if c not in keys]
-    b = before.select(*keys, F.struct(*cols).alias("__b"))
-    a = after.select(*keys, F.struct(*cols).alias("__a"))
-    j = b.join(a, keys, "full_outer")
-    differs = reduce(
-        lambda x, y: x | y,
-        [~F.col(f"__b.{c}").eqNullSafe(F.col(f"__a.{c}")) for c in values],
-        F.lit(False),
-    )
-    events = (
-        F.when(F.col("__b").isNull(), F.array(F.struct(F.lit("insert").alias("t"), F.col("__a").alias("r"))))
-        .when(F.col("__a").isNull(), F.array(F.struct(F.lit("delete").alias("t"), F.col("__b").alias("r"))))
-        .when(
-            differs,
-            F.array(
-                F.struct(F.lit("update_preimage").alias("t"), F.col("__b").alias("r")),
-                F.struct(F.lit("update_postimage").alias("t"), F.col("__a").alias("r")),
-            ),
-        )
-    )
-    exploded = j.select(F.explode(events).alias("e"))
-    return exploded.select(
-        *[F.col(f"e.r.{c}").alias(c) for c in cols],
-        F.col("e.t").alias(CHANGE_TYPE),
-        F.lit(version).cast("bigint").alias(VERSION),
-        F.lit(at).cast("timestamp").alias(TIMESTAMP),
-    )
+_BUCKET, _EVENT, _OLD = "_bucket", "_event", "_old"
 
 
 class ChangeTrackedTable:
-    """A keyed table kept as snapshots plus an append-only change table.
+    """A table with one row per key below ``root``, every version of which can be read.
 
-    ``write(df)`` stores ``df`` as the next version and appends its change rows
-    (nothing when the write changed no row)."""
+    A version counts once all of its files are there, so a write that stopped is simply
+    written again. Keys must not be null."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 16):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.rows = f"{root.rstrip('/')}/rows"
         self.keys = list(keys)
-        self.snapshots = SnapshotTable(spark, f"{self.root}/snapshots")
-        self.changes_path = f"{self.root}/changes"
+        self.buckets = buckets
+
+    def _versions(self) -> list[int]:
+        found = [int(m[1]) for n in fs.list_names(self.spark, self.rows) if (m := re.match(rf"^{VERSION}=(\d+)$", n))]
+        return sorted(v for v in found if fs.exists(self.spark, f"{self.rows}/{VERSION}={v}/_SUCCESS"))
 
     @property
     def version(self) -> int:
-        return self.snapshots.latest_version()
+        return max(self._versions(), default=0)
+
+    def _newest(self, version: int | None) -> dict[str, str]:
+        """The folder that holds each bucket as of ``version``."""
+        found: dict[str, str] = {}
+        for v in self._versions():
+            if version is None or v <= version:
+                folder = f"{self.rows}/{VERSION}={v}"
+                found |= {n: f"{folder}/{n}" for n in fs.list_names(self.spark, folder) if n.startswith(f"{_BUCKET}=")}
+        return found
+
+    def _read_buckets(self, version: int | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
+        folders = self._newest(version)
+        wanted = sorted(folders.values()) if only is None else [folders[n] for b in only if (n := f"{_BUCKET}={b}") in folders]
+        if not wanted:
+            return None
+        rows = self.spark.read.parquet(*wanted).where(f"{_EVENT} IS NULL OR {_EVENT} <> 'delete'")
+        return rows.drop(_EVENT, _OLD, TIMESTAMP, _BUCKET)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest one."""
+        rows = self._read_buckets(version)
+        if rows is None:
+            raise FileNotFoundError(f"table {self.rows} has no rows as of version {version or self.version}")
+        return rows
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _store(self, before: DataFrame | None, given: DataFrame, after: Column, at: dt.datetime | None) -> int:
+        """Join ``given`` (its rows are the struct ``new``) with the rows before it (``old``) and store
+        ``after``, which is null for deleted rows, as the next version."""
+        columns = given.columns
+        if before is None:
+            before = self.spark.createDataFrame([], given.schema)
+        old = before.select(*self.keys, F.struct(*columns).alias("old"))
+        joined = old.join(given.select(*self.keys, F.struct(*columns).alias("new")), self.keys, "full_outer").select("old", after.alias("after"))
+        values = [c for c in columns if c not in self.keys]
+        changed = reduce(lambda x, y: x | y, [~F.col(f"old.{c}").eqNullSafe(F.col(f"after.{c}")) for c in values], F.lit(False))
+        event = F.when(F.col("after").isNull(), "delete").when(F.col("old").isNull(), "insert").when(changed, "update")
+        stored = joined.withColumn(_EVENT, event).select(
+            F.coalesce("after", "old").alias("row"), _EVENT, F.when(F.col(_EVENT) == "update", F.col("old")).alias(_OLD)
+        )
+        version = self.version + 1
+        stored = stored.select("row.*", _EVENT, _OLD, F.lit(at or dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias(TIMESTAMP))
+        (stored.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+         .write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{self.rows}/{VERSION}={version}"))
+        return version
 
     def write(self, df: DataFrame, at: dt.datetime | None = None) -> int:
-        at = at or dt.datetime.now(dt.timezone.utc)
-        current = self.version
-        if current and not fs.exists(self.spark, f"{self._changes_of(current)}/_SUCCESS"):
-            # An earlier run stopped between its snapshot and its change rows.
-            self._write_changes(current, at)
-        self.snapshots.write(df, current + 1)
-        self._write_changes(current + 1, at)
-        return current + 1
-
-    def _changes_of(self, version: int) -> str:
-        return f"{self.changes_path}/{VERSION}={version}"
-
-    def _write_changes(self, version: int, at: dt.datetime) -> None:
-        """Write the change rows of one version into its own folder; a retry replaces it."""
-        after = self.snapshots.read(version)
-        before = self.snapshots.read(version - 1) if version > 1 else self.spark.createDataFrame([], after.schema)
-        diff(before, after, self.keys, version, at).write.mode("overwrite").parquet(self._changes_of(version))
+        """Make ``df`` the whole table; returns the new version."""
+        return self._store(self._read_buckets(), df, F.col("new"), at)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.snapshots.read(version)
+    def overlay(self, increment: DataFrame, order_by: Sequence[str], at: dt.datetime | None = None) -> int:
+        """Lay an increment over the table; returns the new version.
+
+        A null in the increment keeps the value there is, and new keys are added. Of several
+        rows with one key, the greatest in ``order_by`` counts. Only buckets that hold
+        one of its keys are read and written."""
+        given = latest_per_key(increment, self.keys, order_by)
+        # At most one row for each bucket.
+        touched = sorted(r[0] for r in given.select(self._bucket()).distinct().collect())
+        merged = F.struct(*[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in given.columns])
+        return self._store(self._read_buckets(only=touched), given, merged, at)
 
     def changes(self) -> DataFrame:
-        if not fs.exists(self.spark, self.changes_path):
+        """The change rows of all versions."""
+        folders = [f"{self.rows}/{VERSION}={v}" for v in self._versions()]
+        if not folders:
             raise FileNotFoundError("no changes written yet")
-        return self.spark.read.parquet(self.changes_path)
+        rows = self.spark.read.option("basePath", self.rows).parquet(*folders).where(f"{_EVENT} IS NOT NULL")
+        columns = [c for c in rows.columns if c not in (_EVENT, _OLD, TIMESTAMP, _BUCKET, VERSION)]
+
+        def image(kind: str, row: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), row.alias("row"))
+
+        new = F.struct(*columns)
+        images = F.when(F.col(_EVENT) == "update", F.array(image("update_preimage", F.col(_OLD)), image("update_postimage", new)))
+        images = images.when(F.col(_EVENT) == "insert", F.array(image("insert", new))).otherwise(F.array(image("delete", new)))
+        return rows.select(F.explode(images).alias("image"), VERSION, TIMESTAMP).select(
+            "image.row.*", F.col("image.kind").alias(CHANGE_TYPE), F.col(VERSION).cast("bigint").alias(VERSION), TIMESTAMP
+        )
 
 
 def changes_since(changes: DataFrame, start: int) -> DataFrame:
@@ -132,8 +159,6 @@ def change_history(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.col(CHANGE_TYPE) == "delete").alias("num_deleted"),
     )
     # one row per version: a small table, ordered and summed in one task
-    from pyspark.sql import Window
-
     w = Window.orderBy(VERSION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_version.select(
         F.col(VERSION).cast("bigint").alias("version"),

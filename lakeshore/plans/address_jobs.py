@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import ChangeTrackedTable, change_history as history_of
 from lakeshore.operators.changes import changes_since as since, snapshot_as_of as as_of
-from lakeshore.operators.merge import latest_per_key, merge, overlay, src, tgt
+from lakeshore.operators.merge import latest_per_key, merge, src, tgt
 from lakeshore.operators.snapshots import SnapshotTable
 from lakeshore.session import avoid_union_partition_zip, new_work_dir
 from lakeshore.sources.tables import read_table
@@ -105,14 +105,14 @@ def reconcile_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_history(spark: SparkSession, data_dir: str) -> ChangeTrackedTable:
-    """Version 1 writes the address table; version b+1 overlays batch b. Each write
-    stores a snapshot and appends its change rows."""
+    """Version 1 writes the address table; version b+1 overlays batch b, and
+    stores the buckets that the batch has keys of, with what changed in them."""
     table = ChangeTrackedTable(spark, new_work_dir(spark, "address_history"), KEYS)
     table.write(read_table(spark, data_dir, "addresses").select(*ADDRESS_COLUMNS))
     changes = read_table(spark, data_dir, "address_changes")
     for b in _batch_numbers(spark, data_dir):
         inc = changes.where(F.col("batch_no") == b).select(*ADDRESS_COLUMNS)
-        table.write(overlay(table.read(), inc, KEYS, WINNER_ORDER))
+        table.overlay(inc, WINNER_ORDER)
     return table
 
 

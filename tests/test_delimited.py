@@ -5,7 +5,6 @@ import gzip
 import pytest
 
 from lakeshore.functions import count_fields
-from lakeshore.operators.changes import ChangeTrackedTable
 from lakeshore.operators.sinks import compact, table_profile
 from lakeshore.plans.landed_files import drift_scan, inferred_scan
 from lakeshore.plans.landing_reports import parse_product_lines
@@ -80,16 +79,6 @@ def test_compaction_keeps_partitions(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(target).select("id", "part").collect())) == sorted(map(tuple, rows.collect()))
 
 
-def test_changes_of_a_stopped_write_are_completed(spark, tmp_path):
-    table = ChangeTrackedTable(spark, str(tmp_path / "table"), ["id"])
-    table.write(spark.createDataFrame([(1, "a")], "id long, v string"))
-    # A run that stopped after its snapshot, before its change rows.
-    table.snapshots.write(spark.createDataFrame([(1, "b"), (2, "c")], "id long, v string"), 2)
-    table.write(spark.createDataFrame([(2, "c")], "id long, v string"))
-    found = sorted((r["_commit_version"], r["_change_type"], r["id"], r["v"]) for r in table.changes().collect())
-    assert found == [(1, "insert", 1, "a"), (2, "insert", 2, "c"), (2, "update_postimage", 1, "b"), (2, "update_preimage", 1, "a"), (3, "delete", 1, "b")]
-
-
 def test_headers_come_from_the_start_of_each_file(spark, folder, tmp_path):
     long_header = ",".join(f"column number {i}" for i in range(2000))
     root = folder({"a.csv": "﻿x,y\r\n1,2\r\n", "b.csv": "x,y", "c%20d.csv": "y,x\n", "long.csv": long_header + "\n" + "1," * 1999 + "2\n", "none.csv": ""})

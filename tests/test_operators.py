@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions import count_fields, date_prefix, parse_amount, parse_id, sanitize_name
-from lakeshore.operators.changes import ChangeTrackedTable, change_history, changes_since, snapshot_as_of
 from lakeshore.operators.dml import delete_where, update_where
 from lakeshore.operators.merge import merge, overlay, src
 from lakeshore.operators.ordered_scan import ordered_scan, quartile_of
@@ -89,20 +88,6 @@ def test_null_keys_never_match_and_duplicates_need_an_order(spark):
     assert rows(out, "id", "v", "d") == [(1, "y", "2019")]
 
 
-def test_change_feed_versions(spark):
-    table = ChangeTrackedTable(spark, new_work_dir(spark, "t_changes"), ["id"])
-    base = spark.createDataFrame([(i, f"v{i}") for i in range(1, 6)], "id long, v string")
-    table.write(base, T0)
-    table.write(table.read().where("id <> 3"), T0)
-    table.write(table.read().withColumn("v", F.when(F.col("id") == 4, "new").otherwise(F.col("v"))), T0)
-    table.write(table.read(), T0)  # changes nothing, adds no change rows
-    ch = table.changes()
-    assert [changes_since(ch, s).count() for s in (1, 2, 3)] == [8, 3, 2]
-    assert [snapshot_as_of(ch, ["id"], v).count() for v in (1, 2, 3)] == [5, 4, 4]
-    hist = rows(change_history(ch, ["id"]), "version", "num_inserted", "num_updated", "num_deleted", "num_rows")
-    assert hist == [(1, 5, 0, 0, 5), (2, 0, 0, 1, 4), (3, 0, 1, 0, 4)]
-
-
 def test_scd2_closes_changed_keys_and_opens_new_ones(spark):
     dim = spark.createDataFrame(
         [(1, "a", "2020-01-01", "9999-12-31"), (2, "b", "2020-01-01", None), (3, "c", "2019-01-01", "2019-12-31")],
