@@ -5,6 +5,9 @@ will take (``_loads/load=<k>``), then writes their rows into the table's own
 ``load=<k>`` folder; a load counts once that folder is committed. A rerun skips
 recorded files, and a load that stopped after recording its list is finished
 from that list, so no file is ever loaded twice or lost.
+
+The list is recorded in groups of bounded size. The driver plans the read of one
+group at a time, so a load may take any number of files.
 """
 
 from __future__ import annotations
@@ -20,6 +23,9 @@ from lakeshore.sources import fs
 
 _LOAD = re.compile(r"^load=(\d+)$")
 
+# About how many files are read by one plan.
+GROUP_FILES = 10_000
+
 
 class LoadOnceTable:
     """A table filled by loads of files, each file at most once."""
@@ -41,30 +47,35 @@ class LoadOnceTable:
         done = self.committed()
         if not done:
             return self.spark.createDataFrame([], "file_path string")
-        return self.spark.read.parquet(*[f"{self.records}/load={k}" for k in done]).select("file_path")
+        return self.spark.read.option("basePath", self.records).parquet(*[f"{self.records}/load={k}" for k in done]).select("file_path")
 
     def load(self, candidates: DataFrame, read: Callable[[list[str]], DataFrame]) -> int | None:
         """Load candidate files (``file_path``) not loaded before. ``read`` turns a list
-        of paths into rows. Returns the load number, or ``None`` if nothing was new."""
+        of paths into rows; it is called for one group of files after the other. Returns the load number, or ``None`` if nothing was new."""
         done = self.committed()
         for k in self._numbers(self.records):
             if k not in done and fs.exists(self.spark, f"{self.records}/load={k}/_SUCCESS"):
                 self._write(k, read)
         fresh = candidates.select("file_path").distinct().join(self.loaded_paths(), "file_path", "left_anti")
-        if fresh.limit(1).count() == 0:
+        count = fresh.count()
+        if not count:
             return None
         k = max(self._numbers(self.records) + [0]) + 1
-        fresh.write.mode("overwrite").parquet(f"{self.records}/load={k}")
+        group = F.pmod(F.xxhash64("file_path"), F.lit(-(-count // GROUP_FILES))).cast("int")
+        fresh.withColumn("_group", group).write.mode("overwrite").partitionBy("_group").parquet(f"{self.records}/load={k}")
         self._write(k, read)
         return k
 
     def _write(self, k: int, read: Callable[[list[str]], DataFrame]) -> None:
-        # the file list of one load: names only, bounded by the files of that load
-        paths = [r["file_path"] for r in self.spark.read.parquet(f"{self.records}/load={k}").collect()]
-        rows = read(paths)
-        if self.schema is not None:
-            rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows.write.mode("overwrite").parquet(f"{self.data}/load={k}")
+        for group in [n for n in fs.list_names(self.spark, f"{self.records}/load={k}") if n.startswith("_group=")]:
+            target = f"{self.data}/load={k}/{group}"
+            if fs.exists(self.spark, f"{target}/_SUCCESS"):
+                continue  # done before the load was stopped
+            rows = read([r["file_path"] for r in self.spark.read.parquet(f"{self.records}/load={k}/{group}").collect()])
+            if self.schema is not None:
+                rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            rows.write.mode("overwrite").parquet(target)
+        fs.write_text(self.spark, f"{self.data}/load={k}/_SUCCESS", "")
 
     def read(self) -> DataFrame:
         done = self.committed()
@@ -72,4 +83,5 @@ class LoadOnceTable:
             if self.schema is None:
                 raise FileNotFoundError("nothing loaded")
             return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.option("mergeSchema", True).parquet(*[f"{self.data}/load={k}" for k in done]))
+        rows = self.spark.read.option("mergeSchema", True).option("basePath", self.data).parquet(*[f"{self.data}/load={k}" for k in done])
+        return rows.drop("load", "_group")

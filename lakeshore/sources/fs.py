@@ -6,6 +6,7 @@ data is always read and written by Spark itself."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
@@ -75,16 +76,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def write_file(path: str, data: bytes) -> None:
-    """Write a whole file from a task, on whatever storage ``path`` names (a local path, or
+def write_file(path: str, pieces: Iterable[bytes]) -> None:
+    """Write a file piece by piece from a task, on whatever storage ``path`` names (a local path, or
     an ``hdfs:``, ``s3:`` or ``gs:`` address). It gets its name once it is complete, so tasks
     that run twice leave one whole file."""
     storage, name = pafs.FileSystem.from_uri(local_path(path))
     folder, _, last = name.rpartition("/")
     storage.create_dir(folder, recursive=True)
     unfinished = f"{folder}/.{last}.{uuid.uuid4().hex}.inprogress"
-    with storage.open_output_stream(unfinished, compression=None) as out:
-        out.write(data)
+    with storage.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as out:
+        for piece in pieces:
+            out.write(piece)
     storage.move(unfinished, name)
 
 

@@ -2,7 +2,9 @@
 
 A manifest DataFrame (one row per file to fetch) is spread over tasks; each task
 fetches its addresses (timeouts and TLS certificate checks on), and writes what
-it got to a staging or target folder on the storage that its address names. Names that would leave the target folder are refused before any fetch.
+comes to a staging or target folder on the storage that its address names. Files pass
+through record by record, so they may be larger than a task's memory. Names that would
+leave the target folder are refused before any fetch.
 Nothing passes through the driver but the per-file status rows.
 """
 
@@ -13,7 +15,9 @@ import hashlib
 import io
 import ssl
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from http.client import HTTPException
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,7 +26,8 @@ from pyspark.sql import functions as F
 from lakeshore.session import avoid_union_partition_zip
 from lakeshore.sources.fs import write_file
 
-Fetch = Callable[[str], bytes]
+# What an address holds: a stream of bytes, or the bytes themselves.
+Fetch = Callable[[str], BinaryIO | bytes]
 
 # Text written for a null field in copied files: every value is quoted, so the
 # empty string is written as "" and stays distinct from null.
@@ -42,11 +47,13 @@ def unsafe_name(filename: Column | str) -> Column:
     return c.isNull() | c.contains("/") | c.contains("\\") | c.contains("..") | (c == "")
 
 
-def http_fetch(url: str, timeout: float = 60.0) -> bytes:
+def http_fetch(url: str, timeout: float = 60.0) -> BinaryIO:
     """GET ``url`` with certificate verification and a timeout."""
-    context = ssl.create_default_context()
-    with urllib.request.urlopen(url, timeout=timeout, context=context) as resp:
-        return resp.read()
+    return urllib.request.urlopen(url, timeout=timeout, context=ssl.create_default_context())
+
+
+def opened(found: BinaryIO | bytes) -> BinaryIO:
+    return io.BytesIO(found) if isinstance(found, bytes) else found
 
 
 def quote_all(fields: list[str | None], sep: str = ",") -> str:
@@ -60,13 +67,20 @@ def sep_for(name: str) -> str:
     return "\t" if name.lower().endswith(".tsv") else ","
 
 
-def copy_rows_as_csv(data: bytes, source_name: str) -> tuple[str, int]:
-    """Rewrite fetched delimited text as headed, fully quoted CSV; returns the text and
-    the number of data lines."""
-    text = io.StringIO(data.decode("utf-8"), newline="")
-    # An unquoted empty field is null, a quoted one is empty text.
-    rows = list(csv.reader(text, delimiter=sep_for(source_name), quoting=csv.QUOTE_NOTNULL))
-    return "".join(quote_all(row or [None]) for row in rows), max(0, len(rows) - 1)
+class QuotedCsv:
+    """Delimited text rewritten as headed, fully quoted CSV, record by record.
+
+    ``rows`` is the number of data records so far."""
+
+    def __init__(self, source: BinaryIO, name: str) -> None:
+        # An unquoted empty field is null, a quoted one is empty text.
+        self.records = csv.reader(io.TextIOWrapper(source, "utf-8", newline=""), delimiter=sep_for(name), quoting=csv.QUOTE_NOTNULL)
+        self.rows = 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        for place, record in enumerate(self.records):
+            self.rows = place
+            yield quote_all(record or [None]).encode()
 
 
 def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -> DataFrame:
@@ -85,15 +99,19 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
         out = []
         for url, filename in group.sort_values("url")[["url", "filename"]].itertuples(index=False):
             try:
-                data = fetch(url)
+                source = opened(fetch(url))
             except Exception:
                 out.append([url, filename, "failed", None, False])
                 continue
-            text, n = copy_rows_as_csv(data, url)
-            write_file(f"{target}/{filename}", text.encode("utf-8"))
+            lines = QuotedCsv(source, url)
+            try:
+                write_file(f"{target}/{filename}", lines)
+            except (OSError, HTTPException):  # the connection broke off
+                out.append([url, filename, "failed", None, False])
+                continue
             for earlier in out:
                 earlier[4] = earlier[2] == "copied"
-            out.append([url, filename, "copied", n, False])
+            out.append([url, filename, "copied", lines.rows, False])
         return pd.DataFrame(out, columns=["url", "filename", "status", "rows_copied", "replaced"])
 
     refused = rows.where(unsafe_name("filename")).select(
@@ -116,11 +134,15 @@ def stage_downloads(urls: DataFrame, staging: str, fetch: Fetch = http_fetch) ->
                 ext = ".tsv" if url.lower().endswith(".tsv") else ".csv"
                 path = f"{staging}/{ext.strip('.')}/{digest}{ext}"
                 try:
-                    data = fetch(url)
+                    source = opened(fetch(url))
                 except Exception as exc:
                     out.append((url, None, type(exc).__name__))
                     continue
-                write_file(path, data)
+                try:
+                    write_file(path, iter(lambda: source.read(1 << 20), b""))
+                except (OSError, HTTPException) as exc:
+                    out.append((url, None, type(exc).__name__))
+                    continue
                 out.append((url, path, None))
             yield pd.DataFrame(out, columns=["url", "staged_path", "error"])
 

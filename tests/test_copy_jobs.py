@@ -1,8 +1,14 @@
 """Copies of web files, read back. The host and its files are made up for the test."""
 
+import io
+
+import pytest
+
 from lakeshore.operators.sinks import delimited_options
-from lakeshore.plans.copy_jobs import copy_from_manifest, copy_parameterized
+from lakeshore.plans.copy_jobs import convert_to_tsv, copy_from_manifest, copy_parameterized
 from lakeshore.session import new_work_dir
+from lakeshore.sources import web
+from lakeshore.sources.fs import write_file
 
 FILES = {
     "http://host.test/a.csv": b'id,note\n1,"two\nlines"\n2,""\n3,\n',
@@ -44,3 +50,49 @@ def test_one_file_by_parameters(spark):
     report = copy_parameterized(spark, "http://host.test", "b.tsv", "b.csv", f"{work}/out", f"{work}/report", fetch)
     assert [(r.status, r.rows_copied) for r in report.collect()] == [("copied", 1)]
     assert _read(spark, f"{work}/out/b.csv") == [("4", "x,y")]
+
+
+class LongFile(io.RawIOBase):
+    """A made-up file of many lines that is never held as a whole; it may break off."""
+
+    def __init__(self, lines, breaks=False):
+        self.left, self.breaks, self.most = lines, breaks, 0
+
+    def readable(self):
+        return True
+
+    def readinto(self, buffer):
+        self.most = max(self.most, len(buffer))
+        if not self.left:
+            if self.breaks:
+                raise ConnectionResetError
+            return 0
+        line = f"{self.left},x\n".encode()
+        self.left -= 1
+        buffer[:len(line)] = line
+        return len(line)
+
+
+def test_files_pass_through_record_by_record(tmp_path):
+    source = LongFile(200_000)
+    lines = web.QuotedCsv(source, "long.csv")
+    write_file(str(tmp_path / "out.csv"), lines)
+    assert lines.rows == 199_999 and source.most < 1 << 20
+    assert (tmp_path / "out.csv").read_text().count("\n") == 200_000
+
+
+def test_a_file_that_breaks_off_is_not_there(spark):
+    work = new_work_dir(spark, "t_copy_broken")
+    report = copy_parameterized(spark, "http://host.test", "b.csv", "b.csv", f"{work}/out", f"{work}/report", lambda url: LongFile(5, breaks=True))
+    assert [(r.status, r.rows_copied) for r in report.collect()] == [("failed", None)]
+    with pytest.raises(Exception):
+        spark.read.text(f"{work}/out/b.csv").count()
+
+
+def test_lines_of_converted_files_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, count in (("a.csv", 3000), ("b.csv", 2)):
+        (tmp_path / "in" / name).write_text("order_id,order_status\n" + "".join(f"{k},S{k}\n" for k in range(2, count + 2)))
+    rows = convert_to_tsv(spark, str(tmp_path), "in", str(tmp_path / "out"))
+    assert rows.count() == 3002
+    assert rows.where("line_no <> order_id OR order_status <> concat('S', order_id)").count() == 0

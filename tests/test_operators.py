@@ -1,6 +1,7 @@
 """Operators on small inputs built here, with hand-worked expected rows."""
 
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lakeshore.operators.scd2 import apply_scd2
 from lakeshore.operators.sinks import conform_for_append, with_row_index, write_evenly
 from lakeshore.plans.store_reports import clean_column_names, rename_columns
 from lakeshore.session import new_work_dir
-from lakeshore.sources.web import copy_rows_as_csv, join_url, unsafe_name
+from lakeshore.sources.web import QuotedCsv, join_url, unsafe_name
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -161,6 +162,7 @@ def test_web_helpers(spark):
     assert [r["u"] for r in got] == ["https://h.test/a/b.csv", "http://h.test/data/a.tsv", "http://h/c.csv"]
     assert [r["bad"] for r in got] == [True, True, False]
     text = 'a,b,c,d,e\n1,"a,b",,"",x""y\r\n"q ""z""","two\nlines",3,4,\u2028\n'
-    copied, lines = copy_rows_as_csv(text.encode(), "orders.csv")
-    assert lines == 2
+    lines = QuotedCsv(io.BytesIO(text.encode()), "orders.csv")
+    copied = b"".join(lines).decode()
+    assert lines.rows == 2
     assert copied.split("\n", 1)[1] == '"1","a,b","\\N","","x""""y"\n"q ""z""","two\nlines","3","4","\u2028"\n'
