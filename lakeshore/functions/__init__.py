@@ -5,6 +5,7 @@ from lakeshore.functions.parse import (
     ALLOWED_STATUSES,
     count_fields,
     date_prefix,
+    failed_rule,
     parse_amount,
     parse_id,
     parse_sales_time,
@@ -16,6 +17,7 @@ __all__ = [
     "ALLOWED_STATUSES",
     "count_fields",
     "date_prefix",
+    "failed_rule",
     "parse_amount",
     "parse_id",
     "parse_sales_time",

@@ -38,6 +38,16 @@ def date_prefix(c) -> Column:
     return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
 
 
+def failed_rule(order_id, customer_id, status, allowed=ALLOWED_STATUSES) -> Column:
+    """The first quality rule that an order line fails, or null: both ids must be above 0 and the
+    status exactly one of those allowed."""
+    def bad(c: Column) -> Column:
+        return c.isNull() | (c <= 0)
+
+    known = F.coalesce(_col(status).isin(list(allowed)), F.lit(False))
+    return F.when(bad(_col(order_id)), "bad_order_id").when(bad(_col(customer_id)), "bad_customer_id").when(~known, "bad_status")
+
+
 def utc_date(c) -> Column:
     """The UTC day of a time, whatever the session's time zone is."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.functions import ALLOWED_STATUSES, date_prefix, parse_amount, parse_id, utc_date
+from lakeshore.functions import ALLOWED_STATUSES, date_prefix, failed_rule, parse_amount, parse_id, utc_date
 from lakeshore.operators.ordered_scan import ordered_scan
 from lakeshore.operators.snapshots import SnapshotTable
 from lakeshore.operators.upserts import UpsertTable
@@ -199,13 +199,7 @@ class OrdersLakehouse:
         if not loads:
             return False
         lines = self.bronze(merged_load)
-        oid, cid, status = F.col("order_id"), F.col("customer_id"), F.col("order_status")
-        bad = (
-            F.when(oid.isNull() | (oid <= 0), "bad_order_id")
-            .when(cid.isNull() | (cid <= 0), "bad_customer_id")
-            .when(~F.coalesce(status.isin(list(self.allowed)), F.lit(False)), "bad_status")
-        )
-        checked = lines.withColumn("reason", bad)
+        checked = lines.withColumn("reason", failed_rule("order_id", "customer_id", "order_status", self.allowed))
         checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             f"{self.quarantine}/after_load={merged_load}"
         )

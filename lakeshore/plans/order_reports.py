@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions import ALLOWED_STATUSES, date_prefix, parse_amount, parse_id
+from lakeshore.functions import ALLOWED_STATUSES, date_prefix, failed_rule, parse_amount, parse_id
 from lakeshore.sources.tables import read_table
 
 
@@ -33,14 +33,7 @@ def quality_checked(feed: DataFrame, allowed=ALLOWED_STATUSES) -> DataFrame:
     """Each line with typed ids, ``accepted`` and the first failing rule as ``reason``."""
     oid = parse_id("order_id")
     cid = parse_id("order_customer_id")
-    bad_order = oid.isNull() | (oid <= 0)
-    bad_customer = cid.isNull() | (cid <= 0)
-    bad_status = ~F.coalesce(F.col("order_status").isin(list(allowed)), F.lit(False))
-    reason = (
-        F.when(bad_order, "bad_order_id")
-        .when(bad_customer, "bad_customer_id")
-        .when(bad_status, "bad_status")
-    )
+    reason = failed_rule(oid, cid, "order_status", allowed)
     return feed.select(
         "source_file",
         "line_no",
