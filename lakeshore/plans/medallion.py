@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from lakeshore.functions import ALLOWED_STATUSES, date_prefix, failed_rule, parse_amount, parse_id, utc_date
 from lakeshore.operators.ordered_scan import ordered_scan
-from lakeshore.operators.snapshots import SnapshotTable
+from lakeshore.operators.snapshots import SnapshotTable, folder_of
 from lakeshore.operators.upserts import UpsertTable
 from lakeshore.session import avoid_union_partition_zip, new_work_dir
 from lakeshore.sources import fs
@@ -143,8 +143,8 @@ class OrdersLakehouse:
             F.col("run"),
         )
         # Brings a status's lines together, so a load writes few files, and splits hot statuses.
-        (bronze.hint("rebalance", "order_status")
-         .write.mode("overwrite").partitionBy("order_status").parquet(f"{self.bronze_root}/load={k}"))
+        (bronze.select("*", folder_of("order_status")).hint("rebalance", "order_status_folder")
+         .write.mode("overwrite").partitionBy("order_status_folder").parquet(f"{self.bronze_root}/load={k}"))
 
     def load(self, candidates: DataFrame) -> int | None:
         """Load the candidate files (``file_path``, ``landed_at``, ``run``) not loaded yet
@@ -187,7 +187,7 @@ class OrdersLakehouse:
         loads = [k for k in self.committed_loads() if k > after_load]
         if not loads:
             return self.spark.createDataFrame([], self.BRONZE_SCHEMA)
-        return self.spark.read.schema(self.BRONZE_SCHEMA).parquet(self.bronze_root).where(F.col("load").isin(loads))
+        return self.spark.read.schema(self.BRONZE_SCHEMA).parquet(self.bronze_root).where(F.col("load").isin(loads)).drop("order_status_folder")
 
     # ------------------------------------------------------------ silver
 

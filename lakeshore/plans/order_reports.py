@@ -29,8 +29,9 @@ def typed_order_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def quality_checked(feed: DataFrame, allowed=ALLOWED_STATUSES) -> DataFrame:
-    """Each line with typed ids, ``accepted`` and the first failing rule as ``reason``."""
+def quality_checked(feed: DataFrame, allowed=ALLOWED_STATUSES, carry=()) -> DataFrame:
+    """Each line with typed ids, ``accepted`` and the first failing rule as ``reason``; the columns
+    named in ``carry`` come along."""
     oid = parse_id("order_id")
     cid = parse_id("order_customer_id")
     reason = failed_rule(oid, cid, "order_status", allowed)
@@ -42,6 +43,7 @@ def quality_checked(feed: DataFrame, allowed=ALLOWED_STATUSES) -> DataFrame:
         "order_status",
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
+        *carry,
     )
 
 

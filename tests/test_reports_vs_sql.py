@@ -5,16 +5,21 @@ import pytest
 from lakeshore.plans import (
     baskets,
     category_sales,
+    customer_addresses,
+    deliveries,
     landing_reports,
     order_cohorts,
     order_docs_reports,
+    order_moves,
     order_reports,
     order_tables,
     sales_reports,
+    staff_months,
     staff_reports,
     staff_teams,
     store_reports,
 )
+from lakeshore.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -23,6 +28,11 @@ CASES = [
     (category_sales.category_revenue, category_sales.CATEGORY_REVENUE_SQL),
     (order_cohorts.resent_files, order_cohorts.RESENT_FILES_SQL),
     (order_cohorts.cohort_retention, order_cohorts.COHORT_RETENTION_SQL),
+    (customer_addresses.customer_address_history, customer_addresses.CUSTOMER_ADDRESS_HISTORY_SQL),
+    (deliveries.late_files, deliveries.LATE_FILES_SQL),
+    (deliveries.silver_rejects_summary, deliveries.SILVER_REJECTS_SUMMARY_SQL),
+    (order_moves.order_status_moves, order_moves.ORDER_STATUS_MOVES_SQL),
+    (staff_months.staff_turnover, staff_months.STAFF_TURNOVER_SQL),
     (order_reports.count_rows, order_reports.COUNT_ROWS_SQL),
     (order_reports.min_max_amount, order_reports.MIN_MAX_AMOUNT_SQL),
     (order_reports.group_count, order_reports.GROUP_COUNT_SQL),
@@ -61,6 +71,14 @@ def test_matches_reference_sql(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
 
 
+def test_any_rows_of_the_feed_for_a_look(spark, sf001):
+    feed = read_table(spark, sf001, "order_feed")
+    for n in (0, 10, 10**9):
+        some = order_reports.limit_rows(spark, sf001, n)
+        assert some.columns == feed.columns
+        assert some.exceptAll(feed).count() == 0 and some.count() == min(n, feed.count())
+
+
 def test_published_table_is_managed_and_replaced(spark, tmp_path):
     spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
     for n in (5, 3):
