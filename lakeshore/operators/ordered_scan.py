@@ -46,8 +46,8 @@ def _around_ranges(local: DataFrame, partition_by: list[str], lag_of: str | None
         totals += [F.min_by(lag_of, _ROW).alias("first"), F.max_by(lag_of, _ROW).alias("last")]
     for c in sums:
         totals += [F.max_by(f"__{kind}_{c}", _ROW).alias(f"{kind}_{c}") for kind in ("sum", "count")]
-    # A segment has one row for each of its ranges here.
-    segment = Window.partitionBy(F.lit(0), *partition_by)
+    # A segment has one row for each of its ranges here, however many rows the table has.
+    segment = Window.partitionBy(*partition_by)
     order = segment.orderBy(_RANGE)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     found = [F.col("rows").alias("own_rows"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before")]
@@ -57,7 +57,7 @@ def _around_ranges(local: DataFrame, partition_by: list[str], lag_of: str | None
         found += [F.coalesce(F.sum(f"{kind}_{c}").over(before), F.lit(0)).alias(f"{kind}_{c}_before") for kind in ("sum", "count")]
     keys = [F.col(c).alias(f"__in_{c}") for c in partition_by]
     parts = local.groupBy(_RANGE, *partition_by).agg(*totals).select(F.col(_RANGE).alias("of_range"), *keys, *found, F.count("*").over(segment).alias("ranges"))
-    return parts.where("ranges > 1")
+    return parts.where("ranges > 1").checkpoint()
 
 
 def ordered_scan(
