@@ -237,7 +237,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     Only the text is looked at. Texts that are null or without letters are ``und`` with
     score 0, as is every text if the model has learnt nothing. Equal sums go to the
-    language that sorts first."""
+    language that sorts first. Repeated rows, and rows without id, are each returned. Other
+    columns are ignored. An empty table gives no rows."""
     schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     identifier = Identifier(docs.sparkSession, model)
 

@@ -76,7 +76,8 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for,
     ``ids``. Only the first piece of a cut document can be shorter than ``limit``. Null
-    text counts as empty: one piece holding ``end_id``."""
+    text counts as empty: one piece holding ``end_id``. Repeated rows, and rows without id, each
+    give their own pieces. Other columns are ignored. An empty table gives no rows."""
     kind = docs.schema[id_col].dataType.simpleString()
     with open(tokenizer_path, "rb") as fh:
         shared = docs.sparkSession.sparkContext.broadcast(fh.read())
@@ -184,7 +185,8 @@ def pack(pieces: DataFrame, limit: int = 1024) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each piece lies.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``limit``. Sequences
-    have no gaps and hold at most ``limit`` tokens. No pieces give no rows."""
+    have no gaps and hold at most ``limit`` tokens. Pieces may repeat, or have no ``doc_id``: each
+    row gets a place of its own. No pieces give no rows."""
     spark = pieces.sparkSession
     work = WorkTables(spark, "packing")
     pieces = work.keep(pieces, "pieces")
