@@ -6,8 +6,8 @@ are those of the normal form (ASCII letters in lower case, marks left out). Each
 scanned once, however many items there are, and word positions lead back to offsets in
 the original text.
 
-Most pairs of neighbouring words in a document are in no benchmark item. A pattern can't
-reach across such a pair, so the automaton only reads what lies between them.
+Most runs of five words in a document are in no benchmark item, and then no pattern covers
+them. The automaton only reads the words that lie in a run some item has.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.llm.terms import with_rows
-from lakeshore.llm.text import Words, byte_set, slices, split_words, text_bytes
+from lakeshore.llm.text import WordHasher, Words, byte_set, mix, slices, split_words, text_bytes
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 NOT_IN_WORDS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -36,14 +36,24 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 AUTOMATON_WORDS = 400_000
 
 
+def run_hashes(numbers: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` word numbers from each one on."""
+    return WordHasher.runs(mix(numbers.astype(np.uint64)), size)
+
+
+# Words of the runs by which the text to read is chosen.
+RUN = 5
+
+
 @dataclass
 class Patterns:
     """The windows of benchmark items as sequences of word numbers; 0 is any other word.
 
-    ``pairs`` has all neighbours within items, sorted, each as one number."""
+    ``runs`` has the sorted hashes of the items' runs of ``RUN`` words, and those of shorter
+    items as a whole, by number of words."""
 
     words: pa.Array
-    pairs: np.ndarray
+    runs: dict[int, np.ndarray]
     automaton: ahocorasick.Automaton
 
     @classmethod
@@ -63,23 +73,24 @@ class Patterns:
         for pattern, owners in found.items():
             automaton.add_word(pattern, (len(pattern), owners))
         automaton.make_automaton()
-        width = len(coded.dictionary) + 1
-        # An item of one word is a pair with no second word.
-        single = numbers[split.bounds[:-1][split.count == 1]] * width
-        inside = np.flatnonzero(np.diff(split.document) == 0)
-        return cls(coded.dictionary, np.unique(np.concatenate((numbers[inside] * width + numbers[inside + 1], single))), automaton)
+        sizes = np.minimum(split.count, min(RUN, window))[split.document]
+        runs = {}
+        for size in np.unique(sizes).tolist():
+            begins = np.flatnonzero((sizes == size) & (np.arange(len(sizes)) + size <= split.bounds[1:][split.document]))
+            runs[size] = np.unique(run_hashes(numbers, size)[begins])
+        return cls(coded.dictionary, runs, automaton)
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, tuple]]:
         """For each pattern found: its last word, its length and its items."""
         coded = words.strings().dictionary_encode()
         numbers = (pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy().astype(np.int64) + 1)[coded.indices.to_numpy()]
-        width = len(self.words) + 1
-        follow = np.where(np.diff(words.document, append=-1) == 0, np.append(numbers[1:], 0), 0)
-        known = np.flatnonzero(numbers)
-        near = np.zeros(len(numbers) + 1, bool)
-        paired = known[self.has(numbers[known] * width + follow[known]) & (follow[known] > 0)]
-        near[paired] = near[paired + 1] = True
-        near[known[self.has(numbers[known] * width)]] = True
+        depth = np.zeros(len(numbers) + 1, np.int64)
+        for size, known in self.runs.items():
+            hashes = run_hashes(numbers, size)
+            found = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+            depth[found] += 1
+            depth[found + size] -= 1
+        near = np.cumsum(depth[:-1]) > 0
         read = np.flatnonzero(near)
         if len(read):
             # A gap in the words read, or the end of a document, is a 0.
@@ -88,9 +99,6 @@ class Patterns:
             for end, (size, items) in self.automaton.iter(tuple(sequence.tolist())):
                 yield int(place[end]), size, items
 
-    def has(self, pairs: np.ndarray) -> np.ndarray:
-        return self.pairs[np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)] == pairs
-
 
 def scan(docs: DataFrame, items: list[tuple[int, str]], window: int) -> DataFrame:
     """``doc_id``, ``n_words``, ``hits`` (numbers of hit words), ``spans`` (byte ranges of
