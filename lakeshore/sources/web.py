@@ -91,12 +91,15 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
 
     Rows that share a file name are copied one after the other in the order of their
     addresses, so the last one that can be fetched keeps the name in every run; the
-    earlier ones are marked ``replaced``."""
-    rows = manifest.select("url", "filename").distinct()
+    earlier ones are marked ``replaced``. Where the manifest has a ``folder``, a row's file goes into
+    that folder below ``target``, and names are shared only within a folder."""
+    folder = F.col("folder") if "folder" in manifest.columns else F.lit("")
+    rows = manifest.select("url", "filename", folder.alias("folder")).distinct()
     schema = "url string, filename string, status string, rows_copied long, replaced boolean"
 
     def copy(group: pd.DataFrame) -> pd.DataFrame:
         out = []
+        place = f"{target}/{group['folder'].iloc[0]}".rstrip("/")
         for url, filename in group.sort_values("url")[["url", "filename"]].itertuples(index=False):
             try:
                 source = opened(fetch(url))
@@ -105,7 +108,7 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
                 continue
             lines = QuotedCsv(source, url)
             try:
-                write_file(f"{target}/{filename}", lines)
+                write_file(f"{place}/{filename}", lines)
             except (OSError, HTTPException):  # the connection broke off
                 out.append([url, filename, "failed", None, False])
                 continue
@@ -118,7 +121,7 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
         "url", "filename", F.lit("refused").alias("status"), F.lit(None).cast("long").alias("rows_copied"),
         F.lit(False).alias("replaced"))
     avoid_union_partition_zip(manifest.sparkSession)
-    return rows.where(~unsafe_name("filename")).groupBy("filename").applyInPandas(copy, schema).unionByName(refused)
+    return rows.where(~unsafe_name("filename")).groupBy("folder", "filename").applyInPandas(copy, schema).unionByName(refused)
 
 
 def stage_downloads(urls: DataFrame, staging: str, fetch: Fetch = http_fetch) -> DataFrame:

@@ -5,7 +5,7 @@ import io
 import pytest
 
 from lakeshore.operators.sinks import delimited_options
-from lakeshore.plans.copy_jobs import convert_to_tsv, copy_from_manifest, copy_parameterized
+from lakeshore.plans.copy_jobs import convert_to_tsv, copy_each, copy_from_manifest, copy_parameterized
 from lakeshore.session import new_work_dir
 from lakeshore.sources import web
 from lakeshore.sources.fs import write_file
@@ -52,6 +52,19 @@ def test_one_file_by_parameters(spark):
     assert _read(spark, f"{work}/out/b.csv") == [("4", "x,y")]
 
 
+def test_many_runs_share_one_job_but_no_folder(spark):
+    work = new_work_dir(spark, "t_copy_each")
+    rows = [("http://host.test", "a.csv", "same.csv", "run-1"), ("http://host.test", "b.tsv", "same.csv", "run-2"),
+            ("http://host.test", "/b.tsv", "same.csv", "run-3"), ("http://host.test", "a.csv", None, "run-4")]
+    runs = spark.createDataFrame(rows, "baseUrl string, relativeURL string, filename string, folder string")
+    report = copy_each(spark, runs, f"{work}/out", f"{work}/report", fetch)
+    got = sorted((r.url.rsplit("/", 1)[1], r.status, r.rows_copied, r.replaced) for r in report.collect())
+    assert got == [("a.csv", "copied", 3, False), ("a.csv", "refused", None, False),
+                   ("b.tsv", "copied", 1, False), ("b.tsv", "copied", 1, False)]
+    assert _read(spark, f"{work}/out/run-1/same.csv") == [("1", "two\nlines"), ("2", ""), ("3", None)]
+    assert _read(spark, f"{work}/out/run-2/same.csv") == _read(spark, f"{work}/out/run-3/same.csv") == [("4", "x,y")]
+
+
 class LongFile(io.RawIOBase):
     """A made-up file of many lines that is never held as a whole; it may break off."""
 
