@@ -25,3 +25,18 @@ def duck001(sf001):
     from tests.oracle import duck
 
     return duck(sf001)
+
+
+@pytest.fixture
+def many_shuffle_partitions(spark):
+    """More shuffle partitions than a small stream needs, as set for large tables."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "30")
+    yield "30"
+    spark.conf.set(setting, before)
+
+
+def state_partitions(checkpoint):
+    """The number of partitions that a stream's first keyed step keeps its state in."""
+    return len([n for n in os.listdir(f"{checkpoint.removeprefix('file:')}/state/0") if n.isdigit()])
