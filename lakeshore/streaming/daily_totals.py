@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.operators.upserts import UpsertTable
 from lakeshore.plans.landed_files import ORDER_DOC_SCHEMA
+from lakeshore.session import state_settings
 
 ARRIVED_DOC_SCHEMA = f"{ORDER_DOC_SCHEMA}, received_at timestamp"
 DAILY_SCHEMA = "customer_id bigint, day date, products_purchased bigint, amount_spent double"
@@ -45,7 +46,8 @@ def start_daily_totals(docs: DataFrame, results_root: str, checkpoint: str, late
     """Add all documents that have arrived since the last start to the results table."""
     results = daily_table(docs.sparkSession, results_root)
     writer = daily_totals(docs, lateness).writeStream.outputMode("update").foreachBatch(results.write)
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with state_settings(docs.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_daily_totals(spark: SparkSession, results_root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 from lakeshore.session import local_path, new_work_dir
 from lakeshore.streaming import daily_totals as DT
 from lakeshore.streaming.customer_totals import document_stream
+from tests.conftest import state_partitions
 
 
 def put(folder, name, mtime, *docs):
@@ -46,3 +47,10 @@ def test_a_repeated_batch_changes_nothing(spark):
     table.write(rows, 0)
     table.write(rows, 0)
     assert [tuple(r)[2:] for r in table.read().collect()] == [(2, 3.0)]
+
+
+def test_state_partitions_follow_the_cores_not_the_tables(spark, many_shuffle_partitions):
+    work = new_work_dir(spark, "t_daily_state")
+    put(local_path(f"{work}/in"), "a.json", 1_600_000_000, (1, "2024-03-01T10:00:00Z", [1.0]))
+    DT.start_daily_totals(document_stream(spark, f"{work}/in", DT.ARRIVED_DOC_SCHEMA), f"{work}/totals", f"{work}/checkpoint").awaitTermination()
+    assert state_partitions(f"{work}/checkpoint") == 8
