@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.session import avoid_union_partition_zip
+from lakeshore.session import avoid_union_partition_zip, state_settings
 
 ARRIVAL = ["received_at", "source_file"]
 
@@ -36,7 +36,9 @@ def start_documents_once(docs: DataFrame, table: str, checkpoint: str) -> Stream
         found = batch.groupBy("digest").agg(F.min_by("doc", "doc.received_at").alias("doc"), F.count_if(F.col("doc").isNull()).alias("new"))
         found.where("new > 0").select("doc.*").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    return with_first_sightings(docs).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    writer = with_first_sightings(docs).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    with state_settings(docs.sparkSession):
+        return writer.trigger(availableNow=True).start()
 
 
 def read_documents(spark: SparkSession, table: str) -> DataFrame:
