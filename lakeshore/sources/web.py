@@ -3,7 +3,7 @@
 A manifest DataFrame (one row per file to fetch) is spread over tasks; each task
 fetches its addresses (timeouts and TLS certificate checks on), and writes what
 comes to a staging or target folder on the storage that its address names. Files pass
-through record by record, so they may be larger than a task's memory. Names that would
+through a few records at a time, so they may be larger than a task's memory. Names that would
 leave the target folder are refused before any fetch.
 Nothing passes through the driver but the per-file status rows.
 """
@@ -17,6 +17,7 @@ import ssl
 import urllib.request
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
+from itertools import islice
 from typing import BinaryIO
 
 import pandas as pd
@@ -33,6 +34,9 @@ Fetch = Callable[[str], BinaryIO | bytes]
 # empty string is written as "" and stays distinct from null.
 NULL_MARKER = "\\N"
 
+# How many records of a file are rewritten and written at a time.
+RECORDS_AT_ONCE = 500
+
 
 def join_url(base: Column | str, relative: Column | str) -> Column:
     """``base`` and ``relative`` joined by exactly one slash."""
@@ -56,21 +60,14 @@ def opened(found: BinaryIO | bytes) -> BinaryIO:
     return io.BytesIO(found) if isinstance(found, bytes) else found
 
 
-def quote_all(fields: list[str | None], sep: str = ",") -> str:
-    """One fully quoted line; null is written as the null marker."""
-    return sep.join(
-        f'"{NULL_MARKER}"' if v is None else '"' + v.replace('"', '""') + '"' for v in fields
-    ) + "\n"
-
-
 def sep_for(name: str) -> str:
     return "\t" if name.lower().endswith(".tsv") else ","
 
 
 class QuotedCsv:
-    """Delimited text rewritten as headed, fully quoted CSV, record by record.
+    """Delimited text rewritten as headed, fully quoted CSV, a few records at a time.
 
-    ``rows`` is the number of data records so far."""
+    A null is written as the null marker. ``rows`` is the number of data records so far."""
 
     def __init__(self, source: BinaryIO, name: str) -> None:
         # An unquoted empty field is null, a quoted one is empty text.
@@ -78,9 +75,22 @@ class QuotedCsv:
         self.rows = 0
 
     def __iter__(self) -> Iterator[bytes]:
-        for place, record in enumerate(self.records):
-            self.rows = place
-            yield quote_all(record or [None]).encode()
+        seen = 0
+        while records := list(islice(self.records, RECORDS_AT_ONCE)):
+            text = io.StringIO(newline="")
+            lines = csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\n")
+            lines.writerows([NULL_MARKER if v is None else v for v in record or [None]] for record in records)
+            seen += len(records)
+            self.rows = seen - 1
+            yield text.getvalue().encode()
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of files to fetch, spread over all tasks by ``keys``.
+
+    Rows that name files are tiny, however large the files are. Without a number of partitions,
+    adaptive execution would put them all into one task, which would fetch file after file."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -> DataFrame:
@@ -121,7 +131,7 @@ def copy_manifest(manifest: DataFrame, target: str, fetch: Fetch = http_fetch) -
         "url", "filename", F.lit("refused").alias("status"), F.lit(None).cast("long").alias("rows_copied"),
         F.lit(False).alias("replaced"))
     avoid_union_partition_zip(manifest.sparkSession)
-    return rows.where(~unsafe_name("filename")).groupBy("folder", "filename").applyInPandas(copy, schema).unionByName(refused)
+    return dealt(rows.where(~unsafe_name("filename")), "folder", "filename").groupBy("folder", "filename").applyInPandas(copy, schema).unionByName(refused)
 
 
 def stage_downloads(urls: DataFrame, staging: str, fetch: Fetch = http_fetch) -> DataFrame:
@@ -150,4 +160,4 @@ def stage_downloads(urls: DataFrame, staging: str, fetch: Fetch = http_fetch) ->
             yield pd.DataFrame(out, columns=["url", "staged_path", "error"])
 
     distinct = urls.select("url").distinct()
-    return distinct.repartition("url").mapInPandas(run, "url string, staged_path string, error string")
+    return dealt(distinct, "url").mapInPandas(run, "url string, staged_path string, error string")
