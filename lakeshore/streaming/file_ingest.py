@@ -87,17 +87,20 @@ def typed(col: str, dtype: T.DataType) -> Column:
 
 # Texts of whole and decimal numbers. A cast alone would take others, such as "+5", and round.
 _WHOLE, _DECIMAL = r"^-?\d+$", r"^-?\d+(\.\d{1,%d})?$"
+# A time's text. Checking it and casting takes a fraction of the time that a pattern of letters does.
+_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d$"
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def fitting(col: str, dtype: T.DataType) -> Column:
     """The trimmed text as ``dtype`` if it is written just like a value of that type, else null.
 
     Times are read as UTC, ``yyyy-MM-dd HH:mm:ss.S``."""
-    text = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    text = F.btrim(F.col(col), F.lit(_WHITE_SPACE))
     if isinstance(dtype, T.StringType):
         return F.col(col)
     if isinstance(dtype, T.TimestampType):
-        return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss.S xx"))
+        return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast(dtype))
     if isinstance(dtype, T.IntegralType):
         return F.when(text.rlike(_WHOLE), text.try_cast(dtype))
     if isinstance(dtype, T.DecimalType):
@@ -151,11 +154,14 @@ def ingest_batch(
             store_schema(spark, schema_location, widened)
             raise NewColumnsFound(f"new columns {new}; schema widened, restart the query")
     rows = read_groups(spark, groups, schema.names, sep, root)
-    cols = [(fitting if rescue else typed)(f.name, f.dataType).alias(f.name) for f in schema.fields]
-    for f in schema.fields if rescue else []:
-        if not isinstance(f.dataType, T.StringType):
-            misfit = (F.col(f.name) != "") & fitting(f.name, f.dataType).isNull()
-            cols.append(F.when(misfit, F.col(f.name)).alias(f"{rescue}{f.name}"))
+    if rescue:
+        # Each value is converted once, and then looked at for both of its columns.
+        fits = {f.name: f"_fitting_{i}" for i, f in enumerate(schema.fields) if not isinstance(f.dataType, T.StringType)}
+        rows = rows.select("*", *[fitting(f.name, f.dataType).alias(fits[f.name]) for f in schema.fields if f.name in fits])
+        cols = [F.col(fits.get(f.name, f.name)).alias(f.name) for f in schema.fields]
+        cols += [F.when((F.col(c) != "") & F.col(fit).isNull(), F.col(c)).alias(f"{rescue}{c}") for c, fit in fits.items()]
+    else:
+        cols = [typed(f.name, f.dataType).alias(f.name) for f in schema.fields]
     if lineage:
         cols += [F.col("file_path").alias(lineage[0]), F.current_timestamp().alias(lineage[1])]
     return rows.select(*cols)
