@@ -3,6 +3,7 @@
 import io
 
 import pytest
+from pyspark import TaskContext
 
 from lakeshore.operators.sinks import delimited_options
 from lakeshore.plans.copy_jobs import convert_to_tsv, copy_each, copy_from_manifest, copy_parameterized
@@ -45,6 +46,18 @@ def test_files_are_copied_whole_and_clashes_are_reported(spark):
     assert _read(spark, f"{work}/out/same.csv") == [("4", "x,y")]
 
 
+def test_files_of_a_short_list_are_fetched_by_many_tasks(spark):
+    def fetch_task(url):
+        return f"task\n{TaskContext.get().partitionId()}\n".encode()
+
+    work = new_work_dir(spark, "t_copy_tasks")
+    rows = [("http://host.test", f"{n}.csv", f"{n}.csv") for n in range(30)]
+    manifest = spark.createDataFrame(rows, "baseUrl string, relativeURL string, filename string")
+    copy_from_manifest(spark, manifest, f"{work}/out", f"{work}/report", fetch_task)
+    copies = spark.read.option("header", True).csv(f"{work}/out")
+    assert copies.count() == 30 and copies.distinct().count() > 1
+
+
 def test_one_file_by_parameters(spark):
     work = new_work_dir(spark, "t_copy_one")
     report = copy_parameterized(spark, "http://host.test", "b.tsv", "b.csv", f"{work}/out", f"{work}/report", fetch)
