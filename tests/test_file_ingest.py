@@ -46,3 +46,10 @@ def test_only_texts_written_like_their_type_fit(spark, tmp_path):
         assert sorted(map(tuple, rows.collect()), key=str) == sorted((want for _, want in lines), key=str)
     finally:
         spark.conf.set("spark.sql.session.timeZone", session_zone)
+
+
+def test_each_value_is_converted_once(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("amount\n1.25\n")
+    schema = FI.T.StructType.fromDDL("amount decimal(5,2)")
+    rows = FI.ingest_batch(spark, [str(tmp_path / "f.csv")], schema, str(tmp_path), lineage=None, rescue="raw_")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("as decimal(5,2)") == 1
