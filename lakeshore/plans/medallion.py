@@ -207,7 +207,8 @@ class OrdersLakehouse:
 
         # Files without a landing time come last, as they do in daily runs.
         place = [F.col("file_landed_at").isNull().alias("unlisted"), "file_landed_at", "filename", "line_no"]
-        per_run = accepted.groupBy("order_id", "run").agg(
+        # An order has few lines. They are brought together once, as they are, for its runs and its states.
+        per_run = accepted.repartition("order_id").groupBy("order_id", "run").agg(
             F.min(F.struct(*place, "order_date")).alias("first"),
             F.max(F.struct(*place, "customer_id", "order_status")).alias("last"),
             F.max("loaded_at").alias("run_time"),
@@ -360,10 +361,11 @@ def _daily(spark: SparkSession, data_dir: str, job: str, separate_days: int = 3)
     day, then each of the latest ``separate_days`` in an invocation that finds only its own
     files new."""
     house, files = _lakehouse(spark, data_dir, job)
-    runs = assign_daily_runs(files)
+    runs = assign_daily_runs(files).persist()  # found in the whole feed, and used by every invocation
     last = runs.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0]
     for day in range(max(last - separate_days, 0), last + 1):
         house.run(runs.where(F.col("run") <= day))
+    runs.unpersist()
     return house
 
 
@@ -412,7 +414,9 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = _daily(spark, data_dir, "silver_rejects").rejected().select(
         utc_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no", "reason"
     ).distinct()
-    return feed.join(rejected, ["source_file", "line_no"]).select("run_date", "source_file", "line_no", *RAW_COLUMNS, "reason")
+    # Only lines that fail a rule are looked up, so the others needn't be moved.
+    failing = feed.withColumn("reason", failed_rule(parse_id("order_id"), parse_id("order_customer_id"), "order_status")).where("reason IS NOT NULL")
+    return failing.join(rejected, ["source_file", "line_no", "reason"]).select("run_date", "source_file", "line_no", *RAW_COLUMNS, "reason")
 
 
 SILVER_REJECTS_SQL = """
