@@ -387,6 +387,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold counts of a job that stopped between bronze and gold and was restarted, beside
     those of an uninterrupted one; the two must agree in every row."""
     whole, files = _lakehouse(spark, data_dir, "medallion_whole")
+    files = files.persist()  # found in the whole feed, and used by every run
     whole.run(files.withColumn("run", F.lit(1)))
 
     stopped, _ = _lakehouse(spark, data_dir, "medallion_stopped")
@@ -396,6 +397,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped.load(runs)  # stops here: bronze has lines that silver and gold lack
     restarted = OrdersLakehouse(spark, stopped.root, stopped.read_lines)
     restarted.run(runs)
+    files.unpersist()
 
     keys = ["customer_id", "order_status", "order_year"]
     none = F.lit(None).cast("int")
