@@ -2,7 +2,7 @@
 
 * **Bronze** holds every line of every landed order file exactly once, with
   typed ids, raw date and status text, the source file and the load time,
-  partitioned by load, run and status. Files are identified by path: the list of
+  partitioned by load and status, with lines that lack a valid id apart. Files are identified by path: the list of
   a load's files is recorded before its rows are written, a load counts only once
   its bronze folder is committed (``_SUCCESS``), and an unfinished load is redone
   from its recorded list, so reruns never load a file twice.
@@ -142,8 +142,11 @@ class OrdersLakehouse:
             F.col("landed_at").alias("file_landed_at"),
             F.col("run"),
         )
+        # Lines without valid ids are kept apart from their status's, so that rejects are found without reading accepted lines.
+        has_ids = (F.col("order_id") > 0) & (F.col("customer_id") > 0)
+        folder = F.when(has_ids, folder_of("order_status")).otherwise("(no valid id)").alias("order_status_folder")
         # Brings a status's lines together, so a load writes few files, and splits hot statuses.
-        (bronze.select("*", folder_of("order_status")).hint("rebalance", "order_status_folder")
+        (bronze.select("*", folder).hint("rebalance", "order_status_folder")
          .write.mode("overwrite").partitionBy("order_status_folder").parquet(f"{self.bronze_root}/load={k}"))
 
     def load(self, candidates: DataFrame) -> int | None:
@@ -179,15 +182,19 @@ class OrdersLakehouse:
             T.StructField("run", T.IntegerType()),
             T.StructField("load", T.IntegerType()),
             T.StructField("order_status", T.StringType()),
+            T.StructField("order_status_folder", T.StringType()),
         ]
     )
 
     def bronze(self, after_load: int = 0) -> DataFrame:
         """Rows of committed loads after ``after_load``; folders of other loads are pruned."""
+        return self._bronze_in_folders(after_load).drop("order_status_folder")
+
+    def _bronze_in_folders(self, after_load: int) -> DataFrame:
         loads = [k for k in self.committed_loads() if k > after_load]
         if not loads:
             return self.spark.createDataFrame([], self.BRONZE_SCHEMA)
-        return self.spark.read.schema(self.BRONZE_SCHEMA).parquet(self.bronze_root).where(F.col("load").isin(loads)).drop("order_status_folder")
+        return self.spark.read.schema(self.BRONZE_SCHEMA).parquet(self.bronze_root).where(F.col("load").isin(loads))
 
     # ------------------------------------------------------------ silver
 
@@ -198,9 +205,11 @@ class OrdersLakehouse:
         loads = [k for k in self.committed_loads() if k > merged_load]
         if not loads:
             return False
-        lines = self.bronze(merged_load)
+        lines = self._bronze_in_folders(merged_load)
         checked = lines.withColumn("reason", failed_rule("order_id", "customer_id", "order_status", self.allowed))
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+        # The folders of allowed statuses hold accepted lines only.
+        may_fail = ~F.coalesce(F.col("order_status_folder").isin(list(self.allowed)), F.lit(False))
+        checked.where(may_fail & F.col("reason").isNotNull()).drop("order_status_folder").write.mode("overwrite").parquet(
             f"{self.quarantine}/after_load={merged_load}"
         )
         accepted = checked.where(F.col("reason").isNull())

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeshore.functions import utc_date
@@ -122,3 +123,23 @@ def test_days_are_utc_in_any_session(spark):
         assert {str(r.day) for r in files.select(utc_date("landed_at").alias("day")).collect()} == {"2021-01-02"}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rejects_are_found_without_reading_accepted_lines(spark, monkeypatch):
+    # Made-up lines: two are accepted, the others fail one rule each.
+    ids = [("1", "10"), (None, "10"), ("0", "10"), ("x", "10"), ("2", None), ("2", "-1")]
+    lines = [("a.csv", n, *pair, "CLOSED") for n, pair in enumerate(ids)]
+    lines += [("a.csv", 10 + n, "3", "10", status) for n, status in enumerate(["PENDING", "closed", "CLOSED ", "", None, "7"])]
+    feed = spark.createDataFrame(lines, "source_file string, line_no int, order_id string, order_customer_id string, order_status string")
+    house = OrdersLakehouse(spark, new_work_dir(spark, "t_rejects"), feed_line_reader(feed))
+    house.load(spark.createDataFrame([("a.csv", None, 1)], "file_path string, landed_at timestamp, run int"))
+    written, write = {}, DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args: (written.update({path: self._df}), write(self, path, *args)))
+    house.merge_silver()
+    scan = written[f"{house.quarantine}/after_load=0"]._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "order_status_folder" in scan.partitionFilters().mkString()
+    assert house.bronze().count() == len(lines)
+    assert sorted((r.line_no, r.reason) for r in house.rejected().collect()) == [
+        (1, "bad_order_id"), (2, "bad_order_id"), (3, "bad_order_id"), (4, "bad_customer_id"), (5, "bad_customer_id"),
+        (11, "bad_status"), (12, "bad_status"), (13, "bad_status"), (14, "bad_status"), (15, "bad_status")]
+    assert sorted(r.order_id for r in house.silver_table().collect()) == [1, 3]
