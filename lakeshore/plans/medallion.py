@@ -44,6 +44,9 @@ from lakeshore.sources.tables import read_table
 
 RAW_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status", "order_amount"]
 
+# The raw columns that bronze converts, and what it calls their values.
+TYPED_COLUMNS = {"order_id": "order_id", "order_customer_id": "customer_id", "order_amount": "order_amount"}
+
 BRONZE_COLUMNS = ["order_id", "order_date", "customer_id", "order_status", "order_amount", "filename", "loaded_at"]
 SILVER_COLUMNS = [
     "order_id", "order_date", "customer_id", "order_status", "order_year", "order_month", "created_on", "modified_on",
@@ -141,7 +144,13 @@ class OrdersLakehouse:
             F.col("line_no"),
             F.col("landed_at").alias("file_landed_at"),
             F.col("run"),
+            *[F.col(c).alias(f"{c}_text") for c in TYPED_COLUMNS],
         )
+        # A text is stored only where the typed value doesn't give it back.
+        bronze = bronze.withColumns({
+            f"{c}_text": F.when(~F.col(f"{c}_text").eqNullSafe(F.col(value).cast("string")), F.col(f"{c}_text"))
+            for c, value in TYPED_COLUMNS.items()
+        })
         # Lines without valid ids are kept apart from their status's, so that rejects are found without reading accepted lines.
         has_ids = (F.col("order_id") > 0) & (F.col("customer_id") > 0)
         folder = F.when(has_ids, folder_of("order_status")).otherwise("(no valid id)").alias("order_status_folder")
@@ -180,6 +189,7 @@ class OrdersLakehouse:
             T.StructField("line_no", T.IntegerType()),
             T.StructField("file_landed_at", T.TimestampType()),
             T.StructField("run", T.IntegerType()),
+            *[T.StructField(f"{c}_text", T.StringType()) for c in TYPED_COLUMNS],
             T.StructField("load", T.IntegerType()),
             T.StructField("order_status", T.StringType()),
             T.StructField("order_status_folder", T.StringType()),
@@ -421,13 +431,12 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that daily runs kept out of silver, as they arrived, with the day of
     the run and the first rule that each line fails. Files missing from the storage listing
     form a run without a day."""
-    feed = read_table(spark, data_dir, "order_feed")
-    rejected = _daily(spark, data_dir, "silver_rejects").rejected().select(
-        utc_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no", "reason"
-    ).distinct()
-    # Only lines that fail a rule are looked up, so the others needn't be moved.
-    failing = feed.withColumn("reason", failed_rule(parse_id("order_id"), parse_id("order_customer_id"), "order_status")).where("reason IS NOT NULL")
-    return failing.join(rejected, ["source_file", "line_no", "reason"]).select("run_date", "source_file", "line_no", *RAW_COLUMNS, "reason")
+    rejected = _daily(spark, data_dir, "silver_rejects").rejected().where("line_no IS NOT NULL")
+    texts = {c: F.coalesce(f"{c}_text", F.col(value).cast("string")) for c, value in TYPED_COLUMNS.items()}
+    return rejected.select(
+        utc_date("file_landed_at").alias("run_date"), F.col("filename").alias("source_file"), "line_no",
+        *[texts.get(c, F.col(c)).alias(c) for c in RAW_COLUMNS], "reason",
+    )
 
 
 SILVER_REJECTS_SQL = """

@@ -1,12 +1,13 @@
 """Run semantics of the layered orders job on small hand-built order lines."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeshore.functions import utc_date
-from lakeshore.plans.medallion import OrdersLakehouse, assign_daily_runs, feed_line_reader, order_files
+from lakeshore.plans.medallion import OrdersLakehouse, assign_daily_runs, feed_line_reader, order_files, silver_rejects
 from lakeshore.session import new_work_dir
 
 # made-up order lines for the test: two files on day 1, one on day 2 that
@@ -143,3 +144,22 @@ def test_rejects_are_found_without_reading_accepted_lines(spark, monkeypatch):
         (1, "bad_order_id"), (2, "bad_order_id"), (3, "bad_order_id"), (4, "bad_customer_id"), (5, "bad_customer_id"),
         (11, "bad_status"), (12, "bad_status"), (13, "bad_status"), (14, "bad_status"), (15, "bad_status")]
     assert sorted(r.order_id for r in house.silver_table().collect()) == [1, 3]
+
+
+def test_rejects_keep_their_texts_and_need_no_second_look_at_the_feed(spark, tmp_path):
+    # Made-up lines: one comes twice, one has no number and is left out, and the last is accepted.
+    day = "2021-01-01 00:00:00.0"
+    rejects = [("a.csv", 2, "0", day, " 7 ", "CLOSED", "1,234.5"), ("a.csv", 3, "007", None, "x", "CLOSED", "12.50"),
+               ("b.csv", 2, "5", day, "+6", "closed ", "-0.00"), ("b.csv", 2, "5", day, "+6", "closed ", "-0.00"),
+               ("b.csv", 3, None, "", "9", None, None), ("b.csv", 4, "", day, None, "", "free")]
+    lines = [*rejects, ("a.csv", None, "0", day, "7", "CLOSED", None), ("a.csv", 9, "1", day, "7", "CLOSED", "1.00")]
+    raw = "order_id string, order_date string, order_customer_id string, order_status string, order_amount string"
+    spark.createDataFrame(lines, f"source_file string, line_no int, {raw}").write.parquet(f"{tmp_path}/order_feed.parquet")
+    spark.createDataFrame([("a.csv", dt.datetime(2021, 1, 2, 5))], "file_path string, landed_at timestamp").write.parquet(f"{tmp_path}/landed_files.parquet")
+    found = silver_rejects(spark, str(tmp_path))
+    assert all("/quarantine/" in path for path in found.inputFiles())
+    rows = found.collect()
+    assert Counter(tuple(r)[1:-1] for r in rows) == Counter(rejects)
+    assert {(r.source_file, r.line_no, str(r.run_date), r.reason) for r in rows} == {
+        ("a.csv", 2, "2021-01-02", "bad_order_id"), ("a.csv", 3, "2021-01-02", "bad_customer_id"),
+        ("b.csv", 2, "None", "bad_status"), ("b.csv", 3, "None", "bad_order_id"), ("b.csv", 4, "None", "bad_order_id")}
